@@ -52,6 +52,23 @@ def address_value(ip: Column | str) -> Column:
     return F.when(is_valid_address(ip), _octets_value(ip))
 
 
+def octets(ip: Column | str) -> Column:
+    """The dot-separated parts of an address text, as an array of strings."""
+    return F.split(_col(ip), r"\.")
+
+
+def value_of_octets(ip: Column | str, parts: Column | str) -> Column:
+    """Address value from a precomputed :func:`octets` column; null when invalid.
+
+    Splitting once into a column of its own lets the four octet reads share
+    one split instead of repeating it per octet.
+    """
+    value = F.lit(0).cast("long")
+    for i in range(4):
+        value = value * F.lit(256) + F.get(_col(parts), i).cast("long")
+    return F.when(is_valid_address(ip), value)
+
+
 def mask_for(size: int) -> int:
     """The network mask of a prefix length as an unsigned 32-bit number."""
     if not 0 <= size <= 32:

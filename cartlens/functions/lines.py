@@ -45,8 +45,13 @@ def field_count(line: Column | str) -> Column:
 
 
 def clean_field(raw: Column) -> Column:
-    """Drop the double quotes around a field; an empty field becomes null."""
-    unquoted = F.regexp_replace(raw, r'(?s)^"(.*)"\z', "$1")
+    """Drop the double quotes around a field; an empty field becomes null.
+
+    Plain string functions, not a regular expression: this runs for every
+    field of every line.
+    """
+    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
+    unquoted = F.when(quoted, raw.substr(F.lit(2), F.length(raw) - F.lit(2))).otherwise(raw)
     return F.nullif(unquoted, F.lit(""))
 
 
@@ -61,14 +66,19 @@ def parse_price(text: Column | str) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
-def parse_line(line: Column | str) -> list[Column]:
-    """The five typed purchase fields of a line, named as in the purchase table."""
-    fields = split_fields(line)
+def typed_fields(fields: Column | str) -> list[Column]:
+    """The five typed purchase fields from a :func:`split_fields` array."""
+    fields = _col(fields)
     name, category, price, tstmp, ip = (field(fields, i) for i in range(5))
     return [name.alias("product_name"), category.alias("product_category"),
             parse_price(price).alias("product_price"), tstmp.alias("tstmp"), ip.alias("client_ip")]
 
 
+def parse_line(line: Column | str) -> list[Column]:
+    """The five typed purchase fields of a line, named as in the purchase table."""
+    return typed_fields(split_fields(line))
+
+
 def local_event_time(text: Column | str) -> Column:
     """First ``yyyy-MM-ddTHH:mm:ss.SSS`` in the text as a zone-less timestamp.
 
@@ -76,10 +86,8 @@ def local_event_time(text: Column | str) -> Column:
     changes the value.  Null when there is no match or the first match is
     not a real calendar time.
     """
-    text = _col(text)
-    day = F.regexp_extract(text, LOCAL_TIME, 1)
-    clock = F.regexp_extract(text, LOCAL_TIME, 2)
-    return F.when(day != "", F.concat(day, F.lit(" "), clock).try_cast("timestamp_ntz"))
+    written = F.regexp_extract(_col(text), LOCAL_TIME, 0)
+    return F.when(written != "", F.translate(written, "T", " ").try_cast("timestamp_ntz"))
 
 
 def first_real_local_time(text: Column | str) -> Column:

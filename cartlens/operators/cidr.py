@@ -85,12 +85,25 @@ def prefix_lengths(blocks: DataFrame) -> list[int]:
     return sorted(r[0] for r in rows if r[0] is not None)
 
 
+def with_address_value(df: DataFrame, ip_col: str, name: str) -> DataFrame:
+    """Add the unsigned value of an address column (null when malformed).
+
+    The address is split once in a projection of its own, which the
+    optimizer keeps separate because its result is used several times.
+    """
+    parts = f"{name}__octets"
+    return (df.withColumn(parts, A.octets(ip_col))
+            .withColumn(name, A.value_of_octets(ip_col, parts)).drop(parts))
+
+
 def expand_prefixes(df: DataFrame, value_col: str, lengths: Sequence[int]) -> DataFrame:
     """One row per input row and prefix length, with the address masked.
 
     Adds ``network_size`` and ``masked_ip``.  Rows whose value is null give
-    no rows.  The lengths are literals, so the fan-out is a ``Generate`` of
-    a constant array inside generated code.
+    no rows: they explode a null array instead of passing a filter, so the
+    optimizer has no predicate on the value to push back into the parse.
+    The lengths are literals, so the fan-out is a ``Generate`` of a
+    constant array inside generated code.
     """
     lengths = sorted(set(lengths))
     if not lengths:
@@ -100,8 +113,7 @@ def expand_prefixes(df: DataFrame, value_col: str, lengths: Sequence[int]) -> Da
     pairs = F.array(*[F.struct(F.lit(n).alias("n"), F.lit(A.mask_for(n)).cast("long").alias("m"))
                       for n in lengths])
     value = F.col(value_col)
-    return (df.where(value.isNotNull())
-            .withColumn("__p", F.explode(pairs))
+    return (df.withColumn("__p", F.explode(F.when(value.isNotNull(), pairs)))
             .withColumn("network_size", F.col("__p.n"))
             .withColumn("masked_ip", value.bitwiseAND(F.col("__p.m")))
             .drop("__p"))
@@ -141,9 +153,8 @@ class BlockIndex:
         """
         payload = [c for c in self.blocks.columns if c not in ("network_size", "network_ip")]
         keyed = self.blocks.withColumnRenamed("network_ip", "masked_ip")
-        rows = df.withColumn("__ip", A.address_value(ip_col))
+        rows = with_address_value(df, ip_col, "__ip")
         if how == "inner":
-            rows = rows.where(F.col("__ip").isNotNull())
             if self.broadcast or df.isStreaming:
                 # A stream joins each micro-batch's fan-out to the static blocks.
                 blocks = F.broadcast(keyed) if self.broadcast else keyed
@@ -154,7 +165,7 @@ class BlockIndex:
             raise ValueError(f"unsupported join type {how!r}")
         # Match each distinct address once, then join the rows back on the
         # address value.  The distinct step combines a hot address map-side.
-        addresses = rows.select("__ip").where(F.col("__ip").isNotNull()).distinct()
+        addresses = rows.select("__ip").distinct()
         fan = expand_prefixes(addresses, "__ip", self.lengths)
         blocks = F.broadcast(keyed) if self.broadcast else keyed
         hits = fan.join(blocks, ["network_size", "masked_ip"]).select("__ip", *payload)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions import addresses as A
 from ..operators.cidr import (BlockIndex, expand_prefixes as _expand, located_blocks, matchable_blocks,
-                              named_country, parse_networks)
+                              named_country, parse_networks, with_address_value)
 from ..operators.relational import top_k, top_k_per_group
 
 
@@ -173,7 +173,7 @@ def expand_prefixes(purchases: DataFrame, blocks: DataFrame, locations: DataFram
     named = locations.select("geoname_id").where(named_country())
     parsed = parse_networks(blocks.select("network", "geoname_id"), strict=False)
     lengths = BlockIndex.build(parsed.where(F.col("network_ip").isNotNull()).join(named, "geoname_id"), []).lengths
-    rows = purchases.select("client_ip", "product_price").withColumn("__ip", A.address_value("client_ip"))
+    rows = with_address_value(purchases.select("client_ip", "product_price"), "client_ip", "__ip")
     return (_expand(rows, "__ip", lengths)
             .select("client_ip", "product_price", "network_size", "masked_ip"))
 

@@ -16,23 +16,35 @@ from ..functions import lines as L
 from ..operators.relational import sum_runs as _sum_runs
 
 
+FIELDS = "__fields"
+
+
+def with_fields(log: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add the split fields of each line as an array column of its own.
+
+    Later expressions read the fields from that column, so a line is split
+    once however many fields and checks use it.
+    """
+    return log.withColumn(FIELDS, L.split_fields(line_col))
+
+
 def parse_purchase_lines(log: DataFrame) -> DataFrame:
     """Each line split into the five typed purchase fields; nothing dropped."""
-    return log.select("log_offset", *L.parse_line("line"))
+    return with_fields(log).select("log_offset", *L.typed_fields(FIELDS))
 
 
-def reject_reason(line: F.Column | str = "line") -> F.Column:
+def reject_reason(line: F.Column | str = "line", fields: F.Column | str | None = None) -> F.Column:
     """First reason a strict load rejects a line, or null for a good line.
 
     Checks in order: ``empty``, ``short``, ``long``, ``price``, ``time``,
-    ``address``.
+    ``address``.  ``fields`` is the split of the line when already computed.
     """
     line = F.col(line) if isinstance(line, str) else line
-    fields = L.split_fields(line)
+    fields = L.split_fields(line) if fields is None else (F.col(fields) if isinstance(fields, str) else fields)
     count = F.size(fields)
     price = L.field(fields, 2)
     ip = L.field(fields, 4)
-    return (F.when(line.rlike(r"^\s*\z"), "empty")
+    return (F.when(F.btrim(line, F.lit(" \t\n\r\f\u000b")) == "", "empty")
             .when(count < 5, "short")
             .when(count > 5, "long")
             .when(L.parse_price(price).isNull(), "price")
@@ -40,17 +52,25 @@ def reject_reason(line: F.Column | str = "line") -> F.Column:
             .when(~F.coalesce(A.is_valid_address(ip), F.lit(False)), "address"))
 
 
+def checked_lines(log: DataFrame) -> DataFrame:
+    """Every line with its reject ``reason`` (null when good), the five typed
+    fields and its event date, from a single split of the line."""
+    split = with_fields(log)
+    return split.select(*log.columns, reject_reason("line", FIELDS).alias("reason"),
+                        *L.typed_fields(FIELDS), L.event_date("line").alias("purchase_date"))
+
+
 def quarantine_bad_lines(log: DataFrame) -> DataFrame:
     """Every line a strict load rejects, with its first failing check."""
-    return (log.select("log_offset", "line", reject_reason("line").alias("reason"))
+    return (with_fields(log).select("log_offset", "line", reject_reason("line", FIELDS).alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
 def good_purchase_lines(log: DataFrame) -> DataFrame:
     """Typed purchases of the lines that pass every check, with their event date."""
-    checked = log.withColumn("__reason", reject_reason("line"))
-    return (checked.where(F.col("__reason").isNull())
-            .select("log_offset", *L.parse_line("line"), L.event_date("line").alias("purchase_date")))
+    return (checked_lines(log).where(F.col("reason").isNull())
+            .select("log_offset", "product_name", "product_category", "product_price", "tstmp", "client_ip",
+                    "purchase_date"))
 
 
 def stamp_event_time(log: DataFrame) -> DataFrame:
@@ -91,10 +111,10 @@ def category_runs(log: DataFrame) -> DataFrame:
     Lines are taken in ``log_offset`` order within each address; lines with
     no address are left out.
     """
-    fields = L.split_fields("line")
-    parsed = log.select("log_offset", L.field(fields, 1).alias("product_category"),
-                        L.parse_price(L.field(fields, 2)).alias("product_price"),
-                        L.field(fields, 4).alias("client_ip")).where(F.col("client_ip").isNotNull())
+    fields = F.col(FIELDS)
+    parsed = with_fields(log).select("log_offset", L.field(fields, 1).alias("product_category"),
+                                     L.parse_price(L.field(fields, 2)).alias("product_price"),
+                                     L.field(fields, 4).alias("client_ip")).where(F.col("client_ip").isNotNull())
     runs = _sum_runs(parsed, "client_ip", "log_offset", "product_category", "product_price")
     return runs.select("client_ip", F.col("run_start").cast("long"), "product_category",
                        F.col("rows").alias("lines"), F.col("total").alias("total_price"))
@@ -121,9 +141,8 @@ def agent_throughput(log: DataFrame) -> DataFrame:
 
 def hourly_event_counts(log: DataFrame) -> DataFrame:
     """Lines and spend per whole clock hour of written event time."""
-    fields = L.split_fields("line")
-    timed = log.select(F.date_trunc("hour", L.local_event_time("line")).alias("window_start"),
-                       L.parse_price(L.field(fields, 2)).alias("price"))
+    timed = with_fields(log).select(F.date_trunc("hour", L.local_event_time("line")).alias("window_start"),
+                                    L.parse_price(L.field(F.col(FIELDS), 2)).alias("price"))
     return (timed.where(F.col("window_start").isNotNull()).groupBy("window_start")
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("money")))
 
@@ -136,24 +155,25 @@ def line_category_counts(log: DataFrame) -> DataFrame:
 
 def line_product_counts(log: DataFrame) -> DataFrame:
     """Lines per (category, product) = (second, first field)."""
-    fields = L.split_fields("line")
-    return (log.groupBy(L.field(fields, 1).alias("product_category"), L.field(fields, 0).alias("product_name"))
+    fields = F.col(FIELDS)
+    return (with_fields(log).groupBy(L.field(fields, 1).alias("product_category"),
+                                     L.field(fields, 0).alias("product_name"))
             .agg(F.count(F.lit(1)).alias("products_sold")))
 
 
 def line_purchases(log: DataFrame) -> DataFrame:
     """Price and address of every line, for located reports over the stream."""
-    fields = L.split_fields("line")
-    return log.select(L.parse_price(L.field(fields, 2)).alias("product_price"),
-                      L.field(fields, 4).alias("client_ip"))
+    fields = F.col(FIELDS)
+    return with_fields(log).select(L.parse_price(L.field(fields, 2)).alias("product_price"),
+                                   L.field(fields, 4).alias("client_ip"))
 
 
 # Reference SQL (DuckDB) for line jobs whose fields need no quote handling
 # beyond what DuckDB's regular expressions give.
 DEDUPE_REDELIVERED_LINES_SQL = """
-SELECT min(log_offset) AS log_offset, arg_min(received_at, log_offset) AS received_at,
-       arg_min(agent, log_offset) AS agent, line
-FROM purchase_log GROUP BY line
+SELECT log_offset, received_at, agent, line FROM (
+  SELECT *, row_number() OVER (PARTITION BY line ORDER BY log_offset) AS rn FROM purchase_log) t
+WHERE rn = 1
 """
 
 AGENT_THROUGHPUT_SQL = """
