@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import sql as sql_surface
 from ..operators import ranges
@@ -128,7 +129,12 @@ def geo_enrich_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases with the location of every block holding them, written by date."""
     enriched = geo.geo_enrich(*_inputs(spark, tables_dir))
     path = new_work_dir(spark, "enriched_purchases")
-    enriched.write.mode("overwrite").partitionBy("purchase_date").parquet(path)
+    # Range partitioning on (date, row hash) hands each task a slice of one or
+    # two dates, so every date folder gets few, full files and a hot address
+    # is spread over many tasks.
+    row_hash = F.xxhash64("client_ip", "product_name", "product_category", "product_price", "network")
+    (enriched.repartitionByRange("purchase_date", row_hash)
+     .write.mode("overwrite").partitionBy("purchase_date").parquet(path))
     return spark.read.parquet(path).select(*enriched.columns)
 
 

@@ -90,8 +90,35 @@ def cluster_and_sort(df: DataFrame, keys: Sequence[str], order_by: Order,
     return df.repartition(n, *keys).sortWithinPartitions(*_cols([*keys] if not order_by else order_by))
 
 
+def _runs_in_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Tag each row with ``run_start``: the order value where its run began.
+
+    ``rows`` has ``p`` (partition value), ``o`` (order) and ``k`` (run key);
+    runs are found within each group of ``keys`` in ``o`` order.
+    """
+    order = Window.partitionBy(*keys).orderBy("o")
+    prev = F.lag(F.struct("k")).over(order)
+    flagged = rows.withColumn("__start", prev.isNull() | ~F.col("k").eqNullSafe(prev.getField("k")))
+    running = order.rowsBetween(Window.unboundedPreceding, 0)
+    return flagged.withColumn("run_start", F.max(F.when(F.col("__start"), F.col("o"))).over(running))
+
+
+def _hot_values(rows: DataFrame, hot_rows: int, sample_fraction: float, max_hot: int) -> DataFrame:
+    """Partition values estimated, from a sample, to hold at least ``hot_rows`` rows.
+
+    The estimate only steers work between two exact paths, so sampling
+    error never changes a result.  At most ``max_hot`` values are kept,
+    which bounds the broadcast that tags them.
+    """
+    threshold = max(1, int(hot_rows * sample_fraction))
+    counts = (rows.select("p").sample(False, sample_fraction, seed=7).groupBy("p")
+              .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= threshold))
+    return counts.orderBy(F.desc("n")).limit(max_hot).select("p", F.lit(True).alias("__hot"))
+
+
 def sum_runs(df: DataFrame, partition_by: str, order_by: str, key: str, value: str,
-             chunk_size: int = 1 << 20) -> DataFrame:
+             chunk_size: int = 1 << 20, hot_rows: int = 1 << 20, sample_fraction: float = 0.01,
+             max_hot: int = 10_000) -> DataFrame:
     """Sum each run of consecutive rows with equal ``key`` within a partition key.
 
     Rows of every ``partition_by`` value are taken in ``order_by`` order (a
@@ -102,13 +129,26 @@ def sum_runs(df: DataFrame, partition_by: str, order_by: str, key: str, value: s
     Output: ``partition_by``, ``run_start`` (first ``order_by`` of the run),
     ``key``, ``rows`` and ``total`` (sum of ``value``, nulls ignored).
 
-    To keep a partition value that holds a large share of the rows from
-    landing in one task, the ordering column is cut into chunks of
-    ``chunk_size``; runs are found inside each (partition value, chunk) and
+    Ordinary partition values are handled by one window per value.  Values
+    holding very many rows (found from a sample) would each land whole in
+    one task that way, so their rows are cut into chunks of ``chunk_size``
+    consecutive order values; runs are found inside each chunk and
     stitched across chunk edges from small per-chunk summaries.
     """
-    part, order = F.col(partition_by), F.col(order_by)
-    rows = df.select(part.alias("p"), order.alias("o"), F.col(key).alias("k"), F.col(value).alias("v"))
+    rows = df.select(F.col(partition_by).alias("p"), F.col(order_by).alias("o"),
+                     F.col(key).alias("k"), F.col(value).alias("v"))
+    hot = _hot_values(rows, hot_rows, sample_fraction, max_hot)
+    tagged = rows.join(F.broadcast(hot), "p", "left")
+    cold = _runs_in_order(tagged.where(F.col("__hot").isNull()).drop("__hot"), ["p"])
+    warm = _chunked_runs(tagged.where(F.col("__hot")).drop("__hot"), chunk_size)
+    runs = cold.select("p", "run_start", "k", "v").unionByName(warm.select("p", "run_start", "k", "v"))
+    return (runs.groupBy("p", "run_start")
+            .agg(F.first("k").alias(key), F.count(F.lit(1)).alias("rows"), F.sum("v").alias("total"))
+            .withColumnRenamed("p", partition_by))
+
+
+def _chunked_runs(rows: DataFrame, chunk_size: int) -> DataFrame:
+    """Run starts for rows of hot partition values, computed chunk by chunk."""
     rows = rows.withColumn("c", F.floor(F.col("o") / F.lit(chunk_size)))
     local = Window.partitionBy("p", "c").orderBy("o")
     # Previous row inside the same chunk (a struct, so a null key still counts as a row).
@@ -122,14 +162,11 @@ def sum_runs(df: DataFrame, partition_by: str, order_by: str, key: str, value: s
     starts = rows.withColumn(
         "start", prev.isNull() | ~F.col("k").eqNullSafe(prev.getField("k")))
     # Latest run start at or before each row: inside the chunk, else carried in.
-    running = Window.partitionBy("p", "c").orderBy("o").rowsBetween(Window.unboundedPreceding, 0)
+    running = local.rowsBetween(Window.unboundedPreceding, 0)
     starts = starts.withColumn("local_start", F.max(F.when(F.col("start"), F.col("o"))).over(running))
     carry = (starts.groupBy("p", "c").agg(F.max(F.when(F.col("start"), F.col("o"))).alias("chunk_last_start"))
              .withColumn("carried", F.max("chunk_last_start").over(
                  chunk_order.rowsBetween(Window.unboundedPreceding, -1)))
              .drop("chunk_last_start"))
-    tagged = starts.join(carry, ["p", "c"]).withColumn(
-        "run_start", F.coalesce(F.col("local_start"), F.col("carried")))
-    return (tagged.groupBy("p", "run_start")
-            .agg(F.first("k").alias(key), F.count(F.lit(1)).alias("rows"), F.sum("v").alias("total"))
-            .withColumnRenamed("p", partition_by))
+    return (starts.join(carry, ["p", "c"])
+            .withColumn("run_start", F.coalesce(F.col("local_start"), F.col("carried"))))

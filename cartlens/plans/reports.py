@@ -113,14 +113,19 @@ def products_in_many_categories(purchases: DataFrame) -> DataFrame:
 
 
 def unsold_list_entries(category_list: DataFrame, product_list: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Word-list entries that never occur in purchases, compared exactly."""
-    cats = (category_list.select(F.col("category").alias("value")).where(F.col("value") != "").distinct()
-            .join(purchases.select(F.col("product_category").alias("value")), "value", "left_anti")
-            .select(F.lit("category").alias("kind"), "value"))
-    prods = (product_list.select(F.col("product").alias("value")).where(F.col("value") != "").distinct()
-             .join(purchases.select(F.col("product_name").alias("value")), "value", "left_anti")
-             .select(F.lit("product").alias("kind"), "value"))
-    return cats.unionByName(prods)
+    """Word-list entries that never occur in purchases, compared exactly.
+
+    The distinct purchased values are found first (a map-side combined
+    aggregate, small however many purchases there are), so the anti-joins
+    never shuffle the purchase rows themselves.
+    """
+    def unsold(words: DataFrame, word: str, column: str, kind: str) -> DataFrame:
+        listed = words.select(F.col(word).alias("value")).where(F.col("value") != "").distinct()
+        sold = purchases.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).distinct()
+        return listed.join(sold, "value", "left_anti").select(F.lit(kind).alias("kind"), "value")
+
+    return (unsold(category_list, "category", "product_category", "category")
+            .unionByName(unsold(product_list, "product", "product_name", "product")))
 
 
 def distinct_purchases(purchases: DataFrame) -> DataFrame:

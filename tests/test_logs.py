@@ -94,12 +94,12 @@ def test_late_arrivals_against_pandas(spark, sf001):
 RUNS = [("a", 1), ("a", 2), ("a", 3), ("b", 2), ("b", 3), ("c", 10), ("a", 1), ("a", 2)]
 
 
-@pytest.mark.parametrize("chunk", [1, 2, 3, 1 << 20])
-def test_sum_runs_fixture(spark, chunk):
+@pytest.mark.parametrize("chunk,hot", [(1, 1), (2, 1), (3, 1), (1 << 20, 1), (1 << 20, 1 << 20)])
+def test_sum_runs_fixture(spark, chunk, hot):
     df = spark.createDataFrame([("ip", i, k, float(v)) for i, (k, v) in enumerate(RUNS)],
                                "p string, o long, k string, v double")
-    out = [(r.k, r.rows, r.total) for r in sum_runs(df, "p", "o", "k", "v", chunk_size=chunk)
-           .orderBy("run_start").collect()]
+    runs = sum_runs(df, "p", "o", "k", "v", chunk_size=chunk, hot_rows=hot, sample_fraction=1.0)
+    out = [(r.k, r.rows, r.total) for r in runs.orderBy("run_start").collect()]
     assert out == [("a", 3, 6.0), ("b", 2, 5.0), ("c", 1, 10.0), ("a", 2, 3.0)]
 
 
@@ -107,9 +107,12 @@ def test_sum_runs_edges(spark):
     schema = "p string, o long, k string, v double"
     assert sum_runs(spark.createDataFrame([], schema), "p", "o", "k", "v").count() == 0
     rows = [("x", 0, None, None), ("x", 5, None, 1.0), ("x", 7, "a", None), ("y", 1, "a", 2.0), ("x", 9, None, 3.0)]
-    out = sorted((r.p, r.run_start, r.k, r.rows, r.total)
-                 for r in sum_runs(spark.createDataFrame(rows, schema), "p", "o", "k", "v", chunk_size=4).collect())
-    assert out == [("x", 0, None, 2, 1.0), ("x", 7, "a", 1, None), ("x", 9, None, 1, 3.0), ("y", 1, "a", 1, 2.0)]
+    for hot in (1, 100):
+        runs = sum_runs(spark.createDataFrame(rows, schema), "p", "o", "k", "v", chunk_size=4, hot_rows=hot,
+                        sample_fraction=1.0)
+        out = sorted((r.p, r.run_start, r.k, r.rows, r.total) for r in runs.collect())
+        assert out == [("x", 0, None, 2, 1.0), ("x", 7, "a", 1, None), ("x", 9, None, 1, 3.0),
+                       ("y", 1, "a", 1, 2.0)]
 
 
 def _runs_by_pandas(pdf: pd.DataFrame) -> set:
@@ -133,6 +136,13 @@ def test_sum_runs_against_pandas(spark, sf001):
     got = {(r.client_ip, r.run_start, r.lines, None if r.total_price is None else round(r.total_price, 6))
            for r in logs.category_runs(df).collect()}
     assert got == _runs_by_pandas(pdf)
+    # The same with the busiest addresses sent through the chunked path.
+    fields = logs.with_fields(df).select(
+        F.col("log_offset"), F.get(F.col(logs.FIELDS), 1).alias("k"),
+        F.get(F.col(logs.FIELDS), 4).alias("p"), F.lit(1.0).alias("v")).where(F.col("p").isNotNull())
+    hot = sum_runs(fields, "p", "log_offset", "k", "v", chunk_size=64, hot_rows=50, sample_fraction=1.0)
+    cold = sum_runs(fields, "p", "log_offset", "k", "v", hot_rows=1 << 40)
+    assert sorted(tuple(r) for r in hot.collect()) == sorted(tuple(r) for r in cold.collect())
 
 
 def test_dedupe_keeps_first_arrival(spark):
