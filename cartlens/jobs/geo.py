@@ -62,6 +62,11 @@ def top_spending_countries_per_day(spark: SparkSession, tables_dir: str) -> Data
     return geo.top_spending_countries_per_day(*_inputs(spark, tables_dir), k=3)
 
 
+def daily_country_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Located spend per landing date and country with the day-over-day change."""
+    return geo.daily_country_spend(*_inputs(spark, tables_dir))
+
+
 def approx_distinct_clients_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct buyer addresses per country."""
     return geo.approx_distinct_clients_per_country(*_inputs(spark, tables_dir))

@@ -126,3 +126,8 @@ def cluster_and_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return relational.cluster_and_sort(
         rows, ["product_category"],
         [F.asc_nulls_first("product_category"), F.asc_nulls_first("product_name"), F.desc("product_price")])
+
+
+def address_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyer addresses holding at least 0.5% of all purchases."""
+    return reports.address_concentration(_purchases(spark, tables_dir), 0.005)

@@ -135,6 +135,21 @@ def top_spending_countries_per_day(purchases: DataFrame, blocks: DataFrame, loca
                            [F.desc_nulls_last("money_spent"), F.asc("country_name")], k)
 
 
+def daily_country_spend(purchases: DataFrame, blocks: DataFrame, locations: DataFrame) -> DataFrame:
+    """Located spend per landing date and country, with the change from the
+    country's previous landing date that had spend.
+
+    The day-over-day step is a window over the already aggregated rows (one
+    per country and date), never over purchases.
+    """
+    dated = purchases.where(F.col("purchase_date").isNotNull())
+    totals = (located_matches(dated, blocks, locations, ("product_price", "purchase_date"))
+              .groupBy("purchase_date", "country_name").agg(_spend().alias("money_spent")))
+    previous = F.lag("money_spent").over(Window.partitionBy("country_name").orderBy("purchase_date"))
+    return (totals.withColumn("previous_spent", previous)
+            .withColumn("change", F.col("money_spent") - F.col("previous_spent")))
+
+
 def approx_distinct_clients_per_country(purchases: DataFrame, blocks: DataFrame, locations: DataFrame,
                                         rsd: float = 0.01) -> DataFrame:
     """Estimated distinct buyer addresses per country from HyperLogLog++ sketches."""
@@ -402,3 +417,12 @@ SELECT CAST(split_part(b.network, '/', 2) AS INTEGER) AS network_size,
 FROM network_blocks b JOIN locations l ON b.geoname_id = l.geoname_id
 WHERE l.country_name IS NOT NULL AND l.country_name <> ''
 """
+
+DAILY_COUNTRY_SPEND_SQL = MATCHES_CTE + """
+, t AS (SELECT purchase_date, country_name, sum(product_price) AS money_spent
+        FROM lm WHERE purchase_date IS NOT NULL GROUP BY purchase_date, country_name)
+SELECT purchase_date, country_name, money_spent,
+       lag(money_spent) OVER (PARTITION BY country_name ORDER BY purchase_date) AS previous_spent,
+       money_spent - lag(money_spent) OVER (PARTITION BY country_name ORDER BY purchase_date) AS change
+FROM t
+"""

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import lines as L
-from ..operators.relational import top_k, top_k_per_group, with_group_count as _with_group_count
+from ..operators.relational import top_k, top_k_per_group
+from ..operators.relational import with_group_count as _with_group_count
 
 
 def _rows():
@@ -179,6 +180,16 @@ def approx_price_quantiles_per_category(purchases: DataFrame, accuracy: int = 10
             .select("product_category", "prices", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
 
 
+def address_concentration(purchases: DataFrame, min_share: float = 0.005) -> DataFrame:
+    """Buyer addresses (as written) holding at least ``min_share`` of all purchases.
+
+    A monitor for the skew that hot addresses put on jobs keyed by address.
+    """
+    counts = purchases.groupBy("client_ip").agg(_rows().alias("purchases"))
+    share = F.col("purchases") / F.sum("purchases").over(Window.partitionBy())
+    return counts.withColumn("share", share).where(F.col("share") >= min_share)
+
+
 # Reference SQL (DuckDB dialect) for the count reports, over views named
 # after the tables.
 CATEGORY_COUNTS_SQL = """
@@ -291,3 +302,10 @@ WHERE regexp_matches(tstmp, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]
   AND try_cast(replace(substr(tstmp, 1, 23), 'T', ' ') AS TIMESTAMP) IS NOT NULL
 GROUP BY 1
 """
+
+ADDRESS_CONCENTRATION_SQL = """
+SELECT client_ip, purchases, share FROM (
+  SELECT client_ip, count(*) AS purchases, count(*) / sum(count(*)) OVER () AS share
+  FROM purchases GROUP BY client_ip) t
+WHERE share >= 0.005
+"""

@@ -96,3 +96,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 def test_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     assert_matches_sql(job(spark, odd), odd, sql)
+
+
+def test_address_concentration_matches_reference_sql(spark, sf001):
+    assert_matches_sql(jobs.address_concentration(spark, sf001), sf001, reports.ADDRESS_CONCENTRATION_SQL)
