@@ -13,7 +13,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import lines as L
@@ -58,12 +58,11 @@ def top_products_overall(purchases: DataFrame, k: int = 10) -> DataFrame:
 def category_share(purchases: DataFrame) -> DataFrame:
     """Each category's count and share of all purchases.
 
-    The total is a window over the already aggregated counts (one row per
-    category), not over the purchase rows.
+    The total is a scalar subquery (a global count, partial per task), so no
+    step gathers the per-category rows into one partition.
     """
-    counts = category_counts(purchases)
-    total = F.sum("products_sold").over(Window.partitionBy())
-    return counts.withColumn("share", F.col("products_sold") / total)
+    total = purchases.select(_rows()).scalar()
+    return category_counts(purchases).withColumn("share", F.col("products_sold") / total)
 
 
 def with_group_count(purchases: DataFrame) -> DataFrame:
@@ -184,9 +183,11 @@ def address_concentration(purchases: DataFrame, min_share: float = 0.005) -> Dat
     """Buyer addresses (as written) holding at least ``min_share`` of all purchases.
 
     A monitor for the skew that hot addresses put on jobs keyed by address.
+    The total is a scalar subquery, so the per-address counts are never
+    gathered into one partition.
     """
     counts = purchases.groupBy("client_ip").agg(_rows().alias("purchases"))
-    share = F.col("purchases") / F.sum("purchases").over(Window.partitionBy())
+    share = F.col("purchases") / purchases.select(_rows()).scalar()
     return counts.withColumn("share", share).where(F.col("share") >= min_share)
 
 
