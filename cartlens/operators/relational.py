@@ -8,7 +8,7 @@ combined map-side or split across tasks rather than landing whole in one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,14 @@ def _cols(cols: Order) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def project_columns(df: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
+    """Shape rows for a target: each output name from a column name or expression.
+
+    Columns not named are dropped; order follows the mapping.
+    """
+    return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(name) for name, src in columns.items()])
+
+
 def top_k(df: DataFrame, order_by: Order, k: int) -> DataFrame:
     """Global top k rows by the given ordering.
 

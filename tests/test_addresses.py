@@ -104,3 +104,27 @@ def test_value_and_mask_agree_with_ipaddress(spark, pairs):
         assert r.v == expected and r.d == r.ip
         assert r.m == int(ipaddress.IPv4Network(f"{r.ip}/{r.n}", strict=False).network_address)
         assert r.s == (expected - (1 << 32) if expected >= 1 << 31 else expected)
+
+
+blocks_strategy = st.lists(st.tuples(addresses, st.integers(min_value=0, max_value=32)), min_size=0, max_size=12)
+
+
+@settings(max_examples=20, deadline=None)
+@given(blocks_strategy, st.lists(addresses, min_size=1, max_size=30))
+def test_address_join_agrees_with_ipaddress(spark, blocks, ips):
+    from cartlens.operators.cidr import cidr_join
+    nets = [f"{ipaddress.IPv4Address(v)}/{n}" for v, n in blocks]
+    block_df = spark.createDataFrame([(net, i) for i, net in enumerate(nets)] or [("1.1.1.1/32", -1)],
+                                     "network string, geoname_id int")
+    if not nets:
+        block_df = block_df.where("false")
+    rows = spark.createDataFrame([(str(ipaddress.IPv4Address(v)),) for v in ips], "client_ip string")
+    got = sorted((r.client_ip, r.geoname_id) for r in cidr_join(rows, block_df).collect())
+    expected = sorted((str(ipaddress.IPv4Address(v)), i) for v in ips for i, net in enumerate(nets)
+                      if _clean(net) and ipaddress.IPv4Address(v) in ipaddress.IPv4Network(net, strict=False))
+    assert got == expected
+
+
+def _clean(net: str) -> bool:
+    """A block whose base has no host bits set (others hold nothing)."""
+    return str(ipaddress.IPv4Network(net, strict=False)) == net

@@ -103,3 +103,17 @@ def test_load_purchase_log_is_idempotent(spark, workdir, sf0001):
     assert table.count() + quarantine.count() == log.count()
     assert table.select("log_offset").distinct().count() == table.count()
     assert quarantine.select("reason").distinct().count() >= 3
+
+
+def test_reader_honours_quotes_and_pads_short_rows(spark, workdir):
+    folder = f"{workdir}/raw/2025/03/06"
+    os.makedirs(folder)
+    with open(f"{folder}/part-0.csv", "w") as fh:
+        # Made-up landed lines: a quoted comma, a price that is not a number, a short row.
+        fh.write('"mug, boxed",kitchen,5.5,2025-03-06T10:00:00.000+00:00,1.2.3.4\n')
+        fh.write("kettle,kitchen,n/a,2025-03-06T10:00:00.000+00:00,1.2.3.4\n")
+        fh.write("lamp,decor\n")
+    rows = sorted(tuple(r) for r in files.read_purchase_files(spark, f"{workdir}/raw").collect())
+    assert rows == [("kettle", "kitchen", None, "2025-03-06T10:00:00.000+00:00", "1.2.3.4"),
+                    ("lamp", "decor", None, None, None),
+                    ("mug, boxed", "kitchen", 5.5, "2025-03-06T10:00:00.000+00:00", "1.2.3.4")]
