@@ -140,7 +140,8 @@ def geo_enrich_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     row_hash = F.xxhash64("client_ip", "product_name", "product_category", "product_price", "network")
     (enriched.repartitionByRange("purchase_date", row_hash)
      .write.mode("overwrite").partitionBy("purchase_date").parquet(path))
-    return spark.read.parquet(path).select(*enriched.columns)
+    # Read with the written schema so the date folders come back as text.
+    return spark.read.schema(enriched.schema).parquet(path).select(*enriched.columns)
 
 
 def parse_networks(spark: SparkSession, tables_dir: str) -> DataFrame:

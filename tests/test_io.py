@@ -75,11 +75,11 @@ def test_dimension_csv_loads_by_header_and_replaces(spark, workdir, sf0001):
 
 
 def test_export_delimited_overwrites_without_header(spark, workdir):
-    df = spark.createDataFrame([("a", 1), (None, 2)], "k string, n long")
+    df = spark.createDataFrame([("a", 1), (None, 2), ("", 3)], "k string, n long")
     files.export_delimited(df, f"{workdir}/out")
     files.export_delimited(df, f"{workdir}/out")
     lines = sorted(r.line for r in files.read_lines(spark, [f"{workdir}/out"]).collect())
-    assert lines == [",2", "a,1"]
+    assert lines == [",2", ",3", "a,1"]
 
 
 def test_upsert_by_date_replaces_only_batch_dates(spark, workdir):
