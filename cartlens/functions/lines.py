@@ -104,6 +104,17 @@ def event_date(text: Column | str) -> Column:
     return F.to_date(local_event_time(text))
 
 
+def zoned_time_text(text: Column | str) -> Column:
+    """The first written time immediately followed by an offset, as text ('' if none)."""
+    return F.regexp_extract(_col(text), ZONED_TIME, 0)
+
+
+def instant_of_zoned_text(written: Column | str) -> Column:
+    """The instant of a :func:`zoned_time_text` value, read in its own offset."""
+    written = _col(written)
+    return F.when(written != "", F.try_to_timestamp(written, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")))
+
+
 def zoned_event_instant(text: Column | str) -> Column:
     """First local time immediately followed by an offset, read in that offset.
 

@@ -28,6 +28,17 @@ def project_columns(df: DataFrame, columns: Mapping[str, Column | str]) -> DataF
     return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(name) for name, src in columns.items()])
 
 
+def with_computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add a column whose (costly) expression is evaluated exactly once per row.
+
+    The value comes out of a one-element ``explode`` (a generator), so the
+    optimizer neither inlines it into the expressions that read it nor
+    copies later filters on those expressions below it.  Row count is
+    unchanged.
+    """
+    return df.withColumn(name, F.explode(F.array(expr)))
+
+
 def top_k(df: DataFrame, order_by: Order, k: int) -> DataFrame:
     """Global top k rows by the given ordering.
 

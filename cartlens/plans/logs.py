@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import addresses as A
 from ..functions import lines as L
 from ..operators.relational import sum_runs as _sum_runs
+from ..operators.relational import with_computed_once
 
 
 FIELDS = "__fields"
@@ -22,10 +23,12 @@ FIELDS = "__fields"
 def with_fields(log: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the split fields of each line as an array column of its own.
 
-    Later expressions read the fields from that column, so a line is split
-    once however many fields and checks use it.
+    The split comes out of a one-element ``explode`` (a generator), so the
+    optimizer can neither fold it into later expressions nor copy later
+    filters below it: every line is split exactly once, however many fields
+    and checks read the result.
     """
-    return log.withColumn(FIELDS, L.split_fields(line_col))
+    return with_computed_once(log, FIELDS, L.split_fields(line_col))
 
 
 def parse_purchase_lines(log: DataFrame) -> DataFrame:
@@ -96,9 +99,11 @@ def late_arrivals(log: DataFrame, late_seconds: int = 86_400) -> DataFrame:
     The event instant is the first written time followed by an offset, read
     in that offset; lines without one are left out.
     """
-    instant = L.zoned_event_instant("line")
+    written = with_computed_once(log, "__written", L.zoned_time_text("line"))
+    instant = L.instant_of_zoned_text("__written")
     delay = (F.unix_micros("received_at") - F.unix_micros(instant)) / F.lit(1_000_000.0)
-    timed = log.select(L.zoned_event_date("line").alias("purchase_date"), delay.alias("delay"))
+    timed = written.select(F.when(instant.isNotNull(), F.to_date(F.substring("__written", 1, 10)))
+                           .alias("purchase_date"), delay.alias("delay"))
     return (timed.where(F.col("purchase_date").isNotNull()).groupBy("purchase_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("delay") > late_seconds).alias("late_lines"),
