@@ -100,3 +100,14 @@ def test_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
 
 def test_address_concentration_matches_reference_sql(spark, sf001):
     assert_matches_sql(jobs.address_concentration(spark, sf001), sf001, reports.ADDRESS_CONCENTRATION_SQL)
+
+
+def test_date_range_reads_only_its_folders(spark, sf001, workdir):
+    purchases = spark.read.parquet(f"{sf001}/purchases.parquet")
+    purchases.write.partitionBy("purchase_date").parquet(f"{workdir}/by_date")
+    table = spark.read.parquet(f"{workdir}/by_date")
+    report = reports.top_categories_for_dates(table, "2025-03-06", "2025-03-13")
+    plan = plan_text(report)
+    assert "PartitionFilters: [isnotnull(purchase_date" in plan and "2025-03-06" in plan
+    expected = reports.top_categories_for_dates(purchases, "2025-03-06", "2025-03-13").collect()
+    assert report.collect() == expected
