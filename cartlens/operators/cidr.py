@@ -150,28 +150,40 @@ class BlockIndex:
         Returns the columns of ``df`` plus the payload columns of the blocks.
         Rows with a null or malformed address match nothing; with
         ``how="left"`` rows without any match are kept once, payload null.
+
+        Both sides are joined on one ``long`` that packs the prefix length
+        and the masked address, so the hash join uses Spark's long-keyed
+        hash relation.
         """
         payload = [c for c in self.blocks.columns if c not in ("network_size", "network_ip")]
-        keyed = self.blocks.withColumnRenamed("network_ip", "masked_ip")
+        keyed = self.blocks.select(_packed_key("network_size", "network_ip").alias("__key"), *payload)
         rows = with_address_value(df, ip_col, "__ip")
         if how == "inner":
             if self.broadcast or df.isStreaming:
                 # A stream joins each micro-batch's fan-out to the static blocks.
                 blocks = F.broadcast(keyed) if self.broadcast else keyed
-                fan = expand_prefixes(rows, "__ip", self.lengths)
-                return (fan.join(blocks, ["network_size", "masked_ip"])
-                        .select(*df.columns, *payload))
+                fan = _keyed_fanout(rows, self.lengths)
+                return fan.join(blocks, "__key").select(*df.columns, *payload)
         elif how != "left":
             raise ValueError(f"unsupported join type {how!r}")
         # Match each distinct address once, then join the rows back on the
         # address value.  The distinct step combines a hot address map-side.
         addresses = rows.select("__ip").distinct()
-        fan = expand_prefixes(addresses, "__ip", self.lengths)
         blocks = F.broadcast(keyed) if self.broadcast else keyed
-        hits = fan.join(blocks, ["network_size", "masked_ip"]).select("__ip", *payload)
+        hits = _keyed_fanout(addresses, self.lengths).join(blocks, "__key").select("__ip", *payload)
         return rows.join(hits, "__ip", how).select(*df.columns, *payload)
 
 
+def _packed_key(size: str, value: str) -> F.Column:
+    """Prefix length and a 32-bit masked address packed into one long."""
+    return F.shiftleft(F.col(value), 6).bitwiseOR(F.col(size).cast("long"))
+
+
+def _keyed_fanout(rows: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    fan = expand_prefixes(rows, "__ip", lengths)
+    return fan.withColumn("__key", _packed_key("network_size", "masked_ip")).drop("network_size", "masked_ip")
+
+
 def cidr_join(df: DataFrame, blocks: DataFrame, ip_col: str = "client_ip",
               block_cols: Sequence[str] = ("network", "geoname_id")) -> DataFrame:
     """Match each row to every block containing its address.
