@@ -111,3 +111,20 @@ def test_date_range_reads_only_its_folders(spark, sf001, workdir):
     assert "PartitionFilters: [isnotnull(purchase_date" in plan and "2025-03-06" in plan
     expected = reports.top_categories_for_dates(purchases, "2025-03-06", "2025-03-13").collect()
     assert report.collect() == expected
+
+
+def test_cluster_and_sort_layout(spark, sf001):
+    from pyspark.sql import functions as F
+    out = jobs.cluster_and_sort(spark, sf001)
+    assert out.count() == spark.read.parquet(f"{sf001}/purchases.parquet").count()
+    tagged = out.withColumn("part", F.spark_partition_id())
+    spread = tagged.groupBy("product_category").agg(F.countDistinct("part").alias("n"))
+    assert spread.where("n <> 1").count() == 0
+    rows = tagged.collect()
+    key = lambda r: (r.product_category is not None, r.product_category or "", r.product_name is not None,
+                     r.product_name or "", -(r.product_price if r.product_price is not None else float("-inf")))
+    by_part = {}
+    for r in rows:
+        by_part.setdefault(r.part, []).append(r)
+    for part_rows in by_part.values():
+        assert [key(r) for r in part_rows] == sorted(key(r) for r in part_rows)
