@@ -24,6 +24,7 @@ ROWS = [
     ("mug", None, None, "2025-03-07T01:00:00.000+00:00", "1.2.3", "2025-03-07"),
     ("lamp", "", 1.0e7, "07/03/2025 10:00:00", None, None),
     (None, "decor", 0.1, "2025-03-14T10:00:00.000+00:00", "10.0.0.1", "2025-03-14"),
+    (" lamp ", "decor ", 2.0, "2025-03-07T10:00:00.000+00:00", " 10.0.0.2", "2025-03-07"),
 ]
 
 
@@ -75,11 +76,11 @@ def test_dimension_csv_loads_by_header_and_replaces(spark, workdir, sf0001):
 
 
 def test_export_delimited_overwrites_without_header(spark, workdir):
-    df = spark.createDataFrame([("a", 1), (None, 2), ("", 3)], "k string, n long")
+    df = spark.createDataFrame([("a", 1), (None, 2), ("", 3), (" b ", 4)], "k string, n long")
     files.export_delimited(df, f"{workdir}/out")
     files.export_delimited(df, f"{workdir}/out")
     lines = sorted(r.line for r in files.read_lines(spark, [f"{workdir}/out"]).collect())
-    assert lines == [",2", ",3", "a,1"]
+    assert lines == [" b ,4", ",2", ",3", "a,1"]
 
 
 def test_upsert_by_date_replaces_only_batch_dates(spark, workdir):
