@@ -122,9 +122,3 @@ def network_size(network: Column | str) -> Column:
 def range_start(network: Column | str) -> Column:
     """First address covered by a valid CIDR, ignoring host bits of its base."""
     return masked_value(network_base_value(network), network_size(network))
-
-
-def range_end(network: Column | str) -> Column:
-    """Last address covered by a valid CIDR (inclusive)."""
-    size = network_size(network)
-    return range_start(network) + F.pow(F.lit(2), F.lit(32) - size).cast("long") - F.lit(1)

@@ -113,20 +113,3 @@ def instant_of_zoned_text(written: Column | str) -> Column:
     """The instant of a :func:`zoned_time_text` value, read in its own offset."""
     written = _col(written)
     return F.when(written != "", F.try_to_timestamp(written, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")))
-
-
-def zoned_event_instant(text: Column | str) -> Column:
-    """First local time immediately followed by an offset, read in that offset.
-
-    Returns a timestamp (an instant) or null when the text has no such time.
-    """
-    text = _col(text)
-    written = F.regexp_extract(text, ZONED_TIME, 0)
-    return F.when(written != "", F.try_to_timestamp(written, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")))
-
-
-def zoned_event_date(text: Column | str) -> Column:
-    """Date as written before the offset, for lines with a zoned time."""
-    text = _col(text)
-    day = F.regexp_extract(text, ZONED_TIME, 1)
-    return F.when(zoned_event_instant(text).isNotNull(), F.to_date(day))

@@ -79,12 +79,6 @@ def located_blocks(blocks: DataFrame, locations: DataFrame, location_cols: Seque
     return matchable_blocks(blocks).join(locs, "geoname_id", "inner")
 
 
-def prefix_lengths(blocks: DataFrame) -> list[int]:
-    """Distinct prefix lengths among prepared blocks (at most 33 values)."""
-    rows = blocks.select("network_size").distinct().collect()
-    return sorted(r[0] for r in rows if r[0] is not None)
-
-
 def with_address_value(df: DataFrame, ip_col: str, name: str) -> DataFrame:
     """Add the unsigned value of an address column (null when malformed).
 

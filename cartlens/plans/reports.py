@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import lines as L
-from ..operators.relational import top_k, top_k_per_group
+from ..operators.relational import distinct_rows, repeated_rows, sort_rows, top_k, top_k_per_group
 from ..operators.relational import with_group_count as _with_group_count
 
 
@@ -45,8 +45,8 @@ def top_products_per_category(purchases: DataFrame, k: int = 10) -> DataFrame:
     """The k most purchased products of every category, ordered by category and rank."""
     ranked = top_k_per_group(product_counts(purchases), ["product_category"],
                              [F.desc("products_sold"), F.asc_nulls_first("product_name")], k)
-    return ranked.orderBy(F.asc_nulls_first("product_category"), F.desc("products_sold"),
-                          F.asc_nulls_first("product_name"))
+    return sort_rows(ranked, [F.asc_nulls_first("product_category"), F.desc("products_sold"),
+                              F.asc_nulls_first("product_name")])
 
 
 def top_products_overall(purchases: DataFrame, k: int = 10) -> DataFrame:
@@ -130,13 +130,12 @@ def unsold_list_entries(category_list: DataFrame, product_list: DataFrame, purch
 
 def distinct_purchases(purchases: DataFrame) -> DataFrame:
     """Purchase rows with exact repeats (all columns equal, null equal null) removed."""
-    return purchases.distinct()
+    return distinct_rows(purchases)
 
 
 def repeated_purchase_rows(purchases: DataFrame) -> DataFrame:
     """Purchase rows occurring more than once, with their number of copies."""
-    return (purchases.groupBy(*purchases.columns).agg(_rows().alias("copies"))
-            .where(F.col("copies") >= 2))
+    return repeated_rows(purchases, "copies", 2)
 
 
 def landing_audit(purchases: DataFrame) -> DataFrame:

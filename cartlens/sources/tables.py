@@ -80,8 +80,3 @@ def upsert_by_date(target: str, batch: DataFrame, date_col: str = "purchase_date
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return spark.table(target)
-
-
-def tag_rows(df: DataFrame, name: str, value: str) -> DataFrame:
-    """Add a constant text column, used to label rows by origin."""
-    return df.withColumn(name, F.lit(value))

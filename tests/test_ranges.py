@@ -94,8 +94,7 @@ def test_country_address_space(spark, sf001):
     merged = b.merge(loc, on="geoname_id")
     expected = {}
     for country, group in merged.groupby("country_name"):
-        nets = [n for n in set(group["network"]) if _net(n).network_address == ipaddress.IPv4Network(n, strict=False)
-                .network_address and str(_net(n)) == n]
+        nets = [n for n in set(group["network"]) if str(_net(n)) == n]  # bases without host bits
         if nets:
             covered = sum(x.num_addresses for x in ipaddress.collapse_addresses(_net(n) for n in nets))
             expected[country] = (len(nets), covered)
