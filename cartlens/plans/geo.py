@@ -426,3 +426,13 @@ SELECT purchase_date, country_name, money_spent,
        money_spent - lag(money_spent) OVER (PARTITION BY country_name ORDER BY purchase_date) AS change
 FROM t
 """
+
+# Located spend over raw lines: the price and address fields of each line
+# stand in for the purchase table of the match step.
+STREAMING_COUNTRY_SPEND_SQL = (
+    "WITH purchases AS (SELECT CASE WHEN regexp_full_match(NULLIF(split_part(b, ',', 3), ''),"
+    " '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN CAST(split_part(b, ',', 3) AS DOUBLE) END"
+    " AS product_price, NULLIF(split_part(b, ',', 5), '') AS client_ip"
+    " FROM (SELECT regexp_replace(line, '\"[^\"]*\"', 'Q', 'g') AS b FROM purchase_log) t),\n"
+    + MATCHES_CTE.replace("WITH blk AS", "blk AS", 1)
+    + "SELECT country_name, sum(product_price) AS money_spent FROM lm GROUP BY country_name\n")

@@ -188,3 +188,77 @@ SELECT agent, to_timestamp(floor(epoch(received_at) / 3600) * 3600) AS hour_star
        count(*) FILTER (WHERE line = '' OR length(bare) - length(replace(bare, ',', '')) <> 4) AS malformed
 FROM t GROUP BY ALL
 """
+
+# The raw-line queries below strip quoted segments before splitting at
+# commas ('bare'), which is exact for lines whose quoted fields are
+# product names, as in the project's data.
+_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}"
+_DECIMAL = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+_OCTET = r"(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_ADDRESS = rf"{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}"
+
+LINE_FIELDS_CTE = rf"""
+WITH bare AS (SELECT *, regexp_replace(line, '"[^"]*"', 'Q', 'g') AS b FROM purchase_log),
+fields AS (
+  SELECT *, length(b) - length(replace(b, ',', '')) + 1 AS n,
+         NULLIF(CASE WHEN line LIKE '"%' THEN regexp_extract(line, '^"([^"]*)"', 1)
+                     ELSE split_part(line, ',', 1) END, '') AS product_name,
+         NULLIF(split_part(b, ',', 2), '') AS product_category,
+         NULLIF(split_part(b, ',', 3), '') AS price_text,
+         NULLIF(split_part(b, ',', 5), '') AS client_ip,
+         try_cast(replace(regexp_extract(line, '{_TIME}'), 'T', ' ') AS TIMESTAMP) AS event_time
+  FROM bare),
+typed AS (
+  SELECT *, CASE WHEN regexp_full_match(price_text, '{_DECIMAL}') THEN CAST(price_text AS DOUBLE) END
+              AS product_price
+  FROM fields)
+"""
+
+STAMP_EVENT_TIME_SQL = rf"""
+SELECT log_offset, try_cast(replace(regexp_extract(line, '{_TIME}'), 'T', ' ') AS TIMESTAMP) AS event_time,
+       CAST(try_cast(replace(regexp_extract(line, '{_TIME}'), 'T', ' ') AS TIMESTAMP) AS DATE) AS purchase_date
+FROM purchase_log
+"""
+
+QUARANTINE_BAD_LINES_SQL = LINE_FIELDS_CTE + rf"""
+SELECT log_offset, line, reason FROM (
+  SELECT log_offset, line,
+         CASE WHEN regexp_full_match(line, '\s*') THEN 'empty'
+              WHEN n < 5 THEN 'short' WHEN n > 5 THEN 'long'
+              WHEN product_price IS NULL THEN 'price'
+              WHEN event_time IS NULL THEN 'time'
+              WHEN client_ip IS NULL OR NOT regexp_full_match(client_ip, '{_ADDRESS}') THEN 'address' END AS reason
+  FROM typed) t
+WHERE reason IS NOT NULL
+"""
+
+HOURLY_EVENT_COUNTS_SQL = LINE_FIELDS_CTE + """
+SELECT date_trunc('hour', event_time) AS window_start, count(*) AS lines, sum(product_price) AS money
+FROM typed WHERE event_time IS NOT NULL GROUP BY 1
+"""
+
+STREAMING_CATEGORY_COUNTS_SQL = LINE_FIELDS_CTE + """
+SELECT product_category, count(*) AS products_sold FROM typed GROUP BY product_category
+"""
+
+STREAMING_TOP_PRODUCTS_PER_CATEGORY_SQL = LINE_FIELDS_CTE + """
+SELECT product_category, product_name, products_sold FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_category
+                               ORDER BY products_sold DESC, product_name ASC NULLS FIRST) AS rn
+  FROM (SELECT product_category, product_name, count(*) AS products_sold
+        FROM typed GROUP BY product_category, product_name) c) r
+WHERE rn <= 10
+"""
+
+LATE_ARRIVALS_SQL = r"""
+WITH z AS (SELECT received_at,
+                  regexp_extract(line, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}(Z|[+-][0-9]{2}:[0-9]{2})')
+                    AS written
+           FROM purchase_log),
+i AS (SELECT *, try_strptime(replace(written, 'Z', '+00:00'), '%Y-%m-%dT%H:%M:%S.%g%z') AS instant FROM z
+      WHERE written <> '')
+SELECT CAST(substr(written, 1, 10) AS DATE) AS purchase_date, count(*) AS lines,
+       count(*) FILTER (WHERE epoch(received_at) - epoch(instant) > 86400) AS late_lines,
+       max(epoch(received_at) - epoch(instant)) AS max_delay_seconds
+FROM i WHERE instant IS NOT NULL GROUP BY 1
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cartlens.jobs import logs as jobs
 from cartlens.operators.relational import sum_runs
 from cartlens.plans import logs
+from tests.helpers import assert_matches_sql
 
 LOG = "log_offset long, received_at timestamp, agent string, line string"
 T0 = dt.datetime(2025, 3, 6, 12, 0, 0)
@@ -168,3 +169,16 @@ def test_agent_throughput_hours_in_utc(spark):
     assert [(a, n, m) for a, n, m, _ in out] == [("", 1, 1), ("e", 2, 1)]
     # UTC hour starts seen from a +05:30 session zone fall on the half hour.
     assert {h for _, _, _, h in out} == {"30:00"}
+
+
+SQL_CASES = [
+    (jobs.stamp_event_time, logs.STAMP_EVENT_TIME_SQL),
+    (jobs.quarantine_bad_lines, logs.QUARANTINE_BAD_LINES_SQL),
+    (jobs.late_arrivals, logs.LATE_ARRIVALS_SQL),
+    (jobs.dedupe_redelivered_lines, logs.DEDUPE_REDELIVERED_LINES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_matches_reference_sql(spark, sf001, job, sql):
+    assert_matches_sql(job(spark, sf001), sf001, sql)
