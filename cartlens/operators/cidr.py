@@ -3,8 +3,8 @@
 Spark has no range join, and a ``BETWEEN`` join condition is planned as a
 cartesian product.  The join is rewritten as an equi-join instead: every
 address is fanned out to each prefix length that occurs among the blocks
-(at most 33) with its value masked at that length, and then joined on
-``(network_size, network_ip)`` to the blocks.  Only true matches come out,
+(at most 33) with its value masked at that length, and then joined to the
+blocks on (prefix length, masked address), packed into one ``long``.  Only true matches come out,
 so nested, overlapping and repeated blocks each give their own row.
 
 Physical strategy, chosen from a checked row count of the prepared block
@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import addresses as A
@@ -60,7 +60,7 @@ def matchable_blocks(blocks: DataFrame, network_col: str = "network") -> DataFra
     return parsed.where(base.isNotNull() & (A.masked_value(base, size) == base))
 
 
-def named_country(country: str = "country_name") -> F.Column:
+def named_country(country: str = "country_name") -> Column:
     """Predicate for a location that names a country: not null, not empty."""
     return F.col(country).isNotNull() & (F.col(country) != "")
 
@@ -168,7 +168,7 @@ class BlockIndex:
         return rows.join(hits, "__ip", how).select(*df.columns, *payload)
 
 
-def _packed_key(size: str, value: str) -> F.Column:
+def _packed_key(size: str, value: str) -> Column:
     """Prefix length and a 32-bit masked address packed into one long."""
     return F.shiftleft(F.col(value), 6).bitwiseOR(F.col(size).cast("long"))
 
