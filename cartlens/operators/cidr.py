@@ -86,8 +86,8 @@ def with_address_value(df: DataFrame, ip_col: str, name: str) -> DataFrame:
     optimizer keeps separate because its result is used several times.
     """
     parts = f"{name}__octets"
-    return (df.withColumn(parts, A.octets(ip_col))
-            .withColumn(name, A.value_of_octets(ip_col, parts)).drop(parts))
+    split = df.select("*", A.octets(ip_col).alias(parts))
+    return split.select(*[F.col(c) for c in df.columns], A.value_of_octets(ip_col, parts).alias(name))
 
 
 def expand_prefixes(df: DataFrame, value_col: str, lengths: Sequence[int]) -> DataFrame:
@@ -101,16 +101,14 @@ def expand_prefixes(df: DataFrame, value_col: str, lengths: Sequence[int]) -> Da
     """
     lengths = sorted(set(lengths))
     if not lengths:
-        return (df.where(F.lit(False))
-                .withColumn("network_size", F.lit(None).cast("int"))
-                .withColumn("masked_ip", F.lit(None).cast("long")))
+        return df.where(F.lit(False)).select(
+            "*", F.lit(None).cast("int").alias("network_size"), F.lit(None).cast("long").alias("masked_ip"))
     pairs = F.array(*[F.struct(F.lit(n).alias("n"), F.lit(A.mask_for(n)).cast("long").alias("m"))
                       for n in lengths])
     value = F.col(value_col)
-    return (df.withColumn("__p", F.explode(F.when(value.isNotNull(), pairs)))
-            .withColumn("network_size", F.col("__p.n"))
-            .withColumn("masked_ip", value.bitwiseAND(F.col("__p.m")))
-            .drop("__p"))
+    fanned = df.select("*", F.explode(F.when(value.isNotNull(), pairs)).alias("__p"))
+    return fanned.select(*[F.col(c) for c in df.columns], F.col("__p.n").alias("network_size"),
+                         value.bitwiseAND(F.col("__p.m")).alias("masked_ip"))
 
 
 @dataclass
@@ -175,7 +173,7 @@ def _packed_key(size: str, value: str) -> Column:
 
 def _keyed_fanout(rows: DataFrame, lengths: Sequence[int]) -> DataFrame:
     fan = expand_prefixes(rows, "__ip", lengths)
-    return fan.withColumn("__key", _packed_key("network_size", "masked_ip")).drop("network_size", "masked_ip")
+    return fan.select(*[F.col(c) for c in rows.columns], _packed_key("network_size", "masked_ip").alias("__key"))
 
 
 def cidr_join(df: DataFrame, blocks: DataFrame, ip_col: str = "client_ip",
