@@ -67,6 +67,11 @@ def daily_country_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.daily_country_spend(*_inputs(spark, tables_dir))
 
 
+def country_hourly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Located spend per country and written hour of day."""
+    return geo.country_hourly_spend(*_inputs(spark, tables_dir))
+
+
 def approx_distinct_clients_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct buyer addresses per country."""
     return geo.approx_distinct_clients_per_country(*_inputs(spark, tables_dir))

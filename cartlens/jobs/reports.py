@@ -131,3 +131,8 @@ def cluster_and_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
 def address_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buyer addresses holding at least 0.5% of all purchases."""
     return reports.address_concentration(_purchases(spark, tables_dir), 0.005)
+
+
+def repeat_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyer addresses seen on two or more landing dates."""
+    return reports.repeat_buyers(_purchases(spark, tables_dir))

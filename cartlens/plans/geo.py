@@ -150,6 +150,21 @@ def daily_country_spend(purchases: DataFrame, blocks: DataFrame, locations: Data
             .withColumn("change", F.col("money_spent") - F.col("previous_spent")))
 
 
+def country_hourly_spend(purchases: DataFrame, blocks: DataFrame, locations: DataFrame) -> DataFrame:
+    """Located spend and matches per country and hour of day as written.
+
+    Only purchases whose ``tstmp`` starts with a real
+    ``yyyy-MM-ddTHH:mm:ss.SSS`` count; the hour is read as written, offset
+    ignored.
+    """
+    prefix = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}"
+    written = F.regexp_extract("tstmp", prefix, 0)
+    timed = (purchases.where((written != "") & F.translate(written, "T", " ").try_cast("timestamp_ntz").isNotNull())
+             .select("product_price", "client_ip", F.substring("tstmp", 12, 2).cast("int").alias("hour")))
+    return (located_matches(timed, blocks, locations, ("product_price", "hour"))
+            .groupBy("country_name", "hour").agg(_spend().alias("money_spent"), _rows().alias("matches")))
+
+
 def approx_distinct_clients_per_country(purchases: DataFrame, blocks: DataFrame, locations: DataFrame,
                                         rsd: float = 0.01) -> DataFrame:
     """Estimated distinct buyer addresses per country from HyperLogLog++ sketches."""
@@ -436,3 +451,12 @@ STREAMING_COUNTRY_SPEND_SQL = (
     " FROM (SELECT regexp_replace(line, '\"[^\"]*\"', 'Q', 'g') AS b FROM purchase_log) t),\n"
     + MATCHES_CTE.replace("WITH blk AS", "blk AS", 1)
     + "SELECT country_name, sum(product_price) AS money_spent FROM lm GROUP BY country_name\n")
+
+COUNTRY_HOURLY_SPEND_SQL = MATCHES_CTE + r"""
+SELECT country_name, CAST(substr(tstmp, 12, 2) AS INTEGER) AS hour, sum(product_price) AS money_spent,
+       count(*) AS matches
+FROM lm
+WHERE regexp_matches(tstmp, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}')
+  AND try_cast(replace(substr(tstmp, 1, 23), 'T', ' ') AS TIMESTAMP) IS NOT NULL
+GROUP BY 1, 2
+"""

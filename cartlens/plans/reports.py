@@ -190,6 +190,19 @@ def address_concentration(purchases: DataFrame, min_share: float = 0.005) -> Dat
     return counts.withColumn("share", share).where(F.col("share") >= min_share)
 
 
+def repeat_buyers(purchases: DataFrame) -> DataFrame:
+    """Buyer addresses (as written) seen on two or more landing dates.
+
+    For each: the number of distinct dates, the first and last date and the
+    purchases on dated rows.  One aggregate per address, combined map-side.
+    """
+    dated = purchases.where(F.col("client_ip").isNotNull() & F.col("purchase_date").isNotNull())
+    return (dated.groupBy("client_ip").agg(
+        F.count_distinct("purchase_date").alias("dates"), F.min("purchase_date").alias("first_date"),
+        F.max("purchase_date").alias("last_date"), _rows().alias("purchases"))
+        .where(F.col("dates") >= 2))
+
+
 # Reference SQL (DuckDB dialect) for the count reports, over views named
 # after the tables.
 CATEGORY_COUNTS_SQL = """
@@ -309,3 +322,10 @@ SELECT client_ip, purchases, share FROM (
   FROM purchases GROUP BY client_ip) t
 WHERE share >= 0.005
 """
+
+REPEAT_BUYERS_SQL = """
+SELECT client_ip, count(DISTINCT purchase_date) AS dates, min(purchase_date) AS first_date,
+       max(purchase_date) AS last_date, count(*) AS purchases
+FROM purchases WHERE client_ip IS NOT NULL AND purchase_date IS NOT NULL
+GROUP BY client_ip HAVING count(DISTINCT purchase_date) >= 2
+"""

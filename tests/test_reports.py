@@ -128,3 +128,7 @@ def test_cluster_and_sort_layout(spark, sf001):
         by_part.setdefault(r.part, []).append(r)
     for part_rows in by_part.values():
         assert [key(r) for r in part_rows] == sorted(key(r) for r in part_rows)
+
+
+def test_repeat_buyers_matches_reference_sql(spark, sf001):
+    assert_matches_sql(jobs.repeat_buyers(spark, sf001), sf001, reports.REPEAT_BUYERS_SQL)
