@@ -16,8 +16,8 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from .jobs import geo, logs, pipeline, reports, streams
-from .session import DEFAULT_CONF, work_root
+from cartlens.jobs import geo, logs, pipeline, reports, streams
+from cartlens.session import DEFAULT_CONF, work_root
 
 _MODULES = (reports, geo, logs, streams, pipeline)
 
