@@ -460,3 +460,12 @@ WHERE regexp_matches(tstmp, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]
   AND try_cast(replace(substr(tstmp, 1, 23), 'T', ' ') AS TIMESTAMP) IS NOT NULL
 GROUP BY 1, 2
 """
+
+GEO_ENRICH_PURCHASES_SQL = MATCHES_CTE + """
+, a AS (SELECT DISTINCT v FROM p WHERE v IS NOT NULL),
+hits AS (SELECT a.v, good.network, good.geoname_id FROM a CROSS JOIN range(0, 33) r
+         JOIN good ON good.n = r.range AND good.base = (a.v >> (32 - r.range)) << (32 - r.range))
+SELECT p.product_name, p.product_category, p.product_price, p.client_ip, p.purchase_date,
+       hits.network, hits.geoname_id, l.country_name, l.city_name, l.continent_name
+FROM p LEFT JOIN hits ON p.v = hits.v LEFT JOIN locations l ON hits.geoname_id = l.geoname_id
+"""

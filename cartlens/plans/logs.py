@@ -262,3 +262,17 @@ SELECT CAST(substr(written, 1, 10) AS DATE) AS purchase_date, count(*) AS lines,
        max(epoch(received_at) - epoch(instant)) AS max_delay_seconds
 FROM i WHERE instant IS NOT NULL GROUP BY 1
 """
+
+PARSE_PURCHASE_LINES_SQL = LINE_FIELDS_CTE + """
+SELECT log_offset, product_name, product_category, product_price,
+       NULLIF(split_part(b, ',', 4), '') AS tstmp, client_ip
+FROM typed
+"""
+
+LOAD_PURCHASE_LOG_SQL = LINE_FIELDS_CTE + rf"""
+SELECT log_offset, product_name, product_category, product_price,
+       NULLIF(split_part(b, ',', 4), '') AS tstmp, client_ip, CAST(event_time AS DATE) AS purchase_date
+FROM typed
+WHERE NOT regexp_full_match(line, '\s*') AND n = 5 AND product_price IS NOT NULL AND event_time IS NOT NULL
+  AND client_ip IS NOT NULL AND regexp_full_match(client_ip, '{_ADDRESS}')
+"""

@@ -176,6 +176,8 @@ SQL_CASES = [
     (jobs.quarantine_bad_lines, logs.QUARANTINE_BAD_LINES_SQL),
     (jobs.late_arrivals, logs.LATE_ARRIVALS_SQL),
     (jobs.dedupe_redelivered_lines, logs.DEDUPE_REDELIVERED_LINES_SQL),
+    (jobs.parse_purchase_lines, logs.PARSE_PURCHASE_LINES_SQL),
+    (jobs.load_purchase_log, logs.LOAD_PURCHASE_LOG_SQL),
 ]
 
 
