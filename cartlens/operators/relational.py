@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,15 +76,20 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(tagged, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-def with_group_count(df: DataFrame, keys: Sequence[str], name: str = "group_rows") -> DataFrame:
+def with_group_count(df: DataFrame, keys: Sequence[str], name: str = "group_rows",
+                     broadcast_rows: int = 2_000_000) -> DataFrame:
     """Attach to every row the number of rows sharing its keys (null equals null).
 
-    The counts come from a hash aggregate with map-side combining and are
-    joined back, instead of a window that would pull a hot group into a
-    single task.
+    The counts come from a hash aggregate with map-side combining, instead
+    of a window that would pull a hot group into a single task.  They are
+    kept, counted, and broadcast back to the rows when there are at most
+    ``broadcast_rows`` groups, so the rows themselves are never shuffled;
+    beyond that a shuffle join is used and adaptive execution splits a hot
+    group's partition.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-    return null_safe_join(df, counts, keys)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).persist(StorageLevel.MEMORY_AND_DISK)
+    small = counts.count() <= broadcast_rows
+    return null_safe_join(df, F.broadcast(counts) if small else counts, keys)
 
 
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

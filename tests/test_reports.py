@@ -63,7 +63,7 @@ def test_top_products_plan_limits_before_shuffle(spark, sf001):
 
 def test_with_group_count_has_no_window_over_rows(spark, sf001):
     plan = plan_text(jobs.with_group_count(spark, sf001))
-    assert "Window" not in plan and "HashAggregate" in plan
+    assert "Window" not in plan and "BroadcastHashJoin" in plan
 
 
 CASES = [
