@@ -102,3 +102,48 @@ SELECT client_ip, count(*) AS rows FROM purchases
 WHERE client_ip IS NOT NULL AND NOT regexp_full_match(client_ip, '{_ADDRESS}')
 GROUP BY client_ip
 """
+
+PARSE_NETWORKS_SQL = """
+SELECT network, geoname_id,
+       CAST(split_part(network, '.', 1) AS BIGINT) * 16777216
+       + CAST(split_part(network, '.', 2) AS BIGINT) * 65536
+       + CAST(split_part(network, '.', 3) AS BIGINT) * 256
+       + CAST(split_part(split_part(network, '/', 1), '.', 4) AS BIGINT) AS network_ip,
+       CAST(split_part(network, '/', 2) AS INTEGER) AS network_size
+FROM network_blocks
+"""
+
+# Block ranges with host bits of the base ignored.
+_RANGES_CTE = """
+WITH r AS (
+  SELECT network, geoname_id, CAST(split_part(network, '/', 2) AS BIGINT) AS n,
+         CAST(split_part(network, '.', 1) AS BIGINT) * 16777216
+         + CAST(split_part(network, '.', 2) AS BIGINT) * 65536
+         + CAST(split_part(network, '.', 3) AS BIGINT) * 256
+         + CAST(split_part(split_part(network, '/', 1), '.', 4) AS BIGINT) AS base
+  FROM network_blocks),
+rng AS (SELECT *, (base >> (32 - n)) << (32 - n) AS s, ((base >> (32 - n)) << (32 - n)) + (1::BIGINT << (32 - n)) AS e
+        FROM r)
+"""
+
+OVERLAPPING_BLOCKS_SQL = _RANGES_CTE + """
+, d AS (SELECT DISTINCT network, n, s, e FROM rng)
+SELECT a.network AS outer, b.network AS inner
+FROM d a JOIN d b ON a.network <> b.network AND a.s < b.e AND b.s < a.e
+WHERE a.n < b.n OR (a.n = b.n AND a.network < b.network)
+"""
+
+COUNTRY_ADDRESS_SPACE_SQL = _RANGES_CTE + """
+, clean AS (SELECT rng.network, l.country_name, rng.s, rng.e FROM rng JOIN locations l USING (geoname_id)
+            WHERE l.country_name IS NOT NULL AND l.country_name <> '' AND rng.s = rng.base),
+pts AS (SELECT DISTINCT country_name, s, e FROM clean),
+flag AS (SELECT *, CASE WHEN max(e) OVER (PARTITION BY country_name ORDER BY s, e
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) >= s
+                        THEN 0 ELSE 1 END AS fresh FROM pts),
+isl AS (SELECT *, sum(fresh) OVER (PARTITION BY country_name ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS k FROM flag),
+merged AS (SELECT country_name, k, min(s) AS s, max(e) AS e FROM isl GROUP BY country_name, k)
+SELECT c.country_name, c.blocks, a.addresses
+FROM (SELECT country_name, count(DISTINCT network) AS blocks FROM clean GROUP BY country_name) c
+JOIN (SELECT country_name, CAST(sum(e - s) AS BIGINT) AS addresses FROM merged GROUP BY country_name) a
+  USING (country_name)
+"""

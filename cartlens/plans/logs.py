@@ -276,3 +276,22 @@ FROM typed
 WHERE NOT regexp_full_match(line, '\s*') AND n = 5 AND product_price IS NOT NULL AND event_time IS NOT NULL
   AND client_ip IS NOT NULL AND regexp_full_match(client_ip, '{_ADDRESS}')
 """
+
+SUM_RUNS_SQL = LINE_FIELDS_CTE + """
+, ordered AS (SELECT log_offset, client_ip, product_category, product_price,
+                     lag(product_category) OVER (PARTITION BY client_ip ORDER BY log_offset) AS prev_category,
+                     row_number() OVER (PARTITION BY client_ip ORDER BY log_offset) AS rn
+              FROM typed WHERE client_ip IS NOT NULL),
+flagged AS (SELECT *, CASE WHEN rn = 1 OR prev_category IS DISTINCT FROM product_category THEN 1 ELSE 0 END AS fresh
+            FROM ordered),
+runs AS (SELECT *, sum(fresh) OVER (PARTITION BY client_ip ORDER BY log_offset ROWS UNBOUNDED PRECEDING) AS k
+         FROM flagged)
+SELECT client_ip, min(log_offset) AS run_start, any_value(product_category) AS product_category,
+       count(*) AS lines, sum(product_price) AS total_price
+FROM runs GROUP BY client_ip, k
+"""
+
+INGEST_PURCHASE_STREAM_SQL = rf"""
+SELECT CAST(try_cast(replace(regexp_extract(line, '{_TIME}'), 'T', ' ') AS TIMESTAMP) AS DATE) AS purchase_date, line
+FROM purchase_log
+"""

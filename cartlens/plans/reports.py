@@ -329,3 +329,14 @@ SELECT client_ip, count(DISTINCT purchase_date) AS dates, min(purchase_date) AS
 FROM purchases WHERE client_ip IS NOT NULL AND purchase_date IS NOT NULL
 GROUP BY client_ip HAVING count(DISTINCT purchase_date) >= 2
 """
+
+CLUSTER_AND_SORT_SQL = """
+SELECT product_category, product_name, product_price FROM purchases
+"""
+
+WRITE_PURCHASE_LOG_SQL = """
+SELECT NULLIF(product_name, '') AS product_name, NULLIF(product_category, '') AS product_category,
+       product_price, NULLIF(tstmp, '') AS tstmp, NULLIF(client_ip, '') AS client_ip,
+       CAST(purchase_date AS DATE) AS purchase_date
+FROM purchases
+"""

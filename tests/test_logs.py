@@ -178,6 +178,7 @@ SQL_CASES = [
     (jobs.dedupe_redelivered_lines, logs.DEDUPE_REDELIVERED_LINES_SQL),
     (jobs.parse_purchase_lines, logs.PARSE_PURCHASE_LINES_SQL),
     (jobs.load_purchase_log, logs.LOAD_PURCHASE_LOG_SQL),
+    (jobs.sum_runs, logs.SUM_RUNS_SQL),
 ]
 
 
