@@ -12,7 +12,7 @@ SCHEMA = "product_name string, product_category string, product_price double, ts
 
 
 def _purchases(spark, pairs):
-    """Rows of (category, product) with the other fields constant."""
+    """Made-up rows of (category, product) with the other fields constant."""
     return spark.createDataFrame([(p, c, 10.0, "", "127.0.0.1") for c, p in pairs], SCHEMA)
 
 
