@@ -29,9 +29,12 @@ from pyspark.sql import functions as F
 
 from ..functions import addresses as A
 
-# Conf key for the largest block table (rows) that is broadcast to executors.
+# Conf keys for the largest block table (rows and estimated bytes) that is
+# broadcast to executors.
 BROADCAST_ROWS_CONF = "cartlens.geo.broadcastMaxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES_CONF = "cartlens.geo.broadcastMaxBytes"
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def parse_networks(blocks: DataFrame, network_col: str = "network", strict: bool = True) -> DataFrame:
@@ -126,15 +129,30 @@ class BlockIndex:
     rows: int
 
     @classmethod
-    def build(cls, blocks: DataFrame, payload: Sequence[str], max_rows: int | None = None) -> BlockIndex:
+    def build(cls, blocks: DataFrame, payload: Sequence[str], max_rows: int | None = None,
+              max_bytes: int | None = None) -> BlockIndex:
+        """Prepare the block side and check its size.
+
+        One small job over the block table counts its rows, collects the
+        prefix lengths present and estimates the bytes a broadcast would
+        hold (key, row overhead and payload, text by its UTF-8 length).  The
+        blocks are broadcast only when both counts are within the limits.
+        """
         spark = blocks.sparkSession
         if max_rows is None:
             max_rows = int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+        if max_bytes is None:
+            max_bytes = int(spark.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
         keyed = blocks.select("network_size", "network_ip", *payload)
-        summary = keyed.agg(F.count(F.lit(1)).alias("rows"),
-                            F.collect_set("network_size").alias("lengths")).first()
-        rows = int(summary["rows"])
-        return cls(keyed, sorted(summary["lengths"]), rows <= max_rows, rows)
+        types = dict(keyed.dtypes)
+        width = F.lit(24).cast("long")
+        for column in payload:
+            width = width + (F.coalesce(F.octet_length(column), F.lit(0)) + F.lit(8)
+                             if types[column] == "string" else F.lit(8))
+        summary = keyed.agg(F.count(F.lit(1)).alias("rows"), F.collect_set("network_size").alias("lengths"),
+                            F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()
+        rows, size = int(summary["rows"]), int(summary["bytes"])
+        return cls(keyed, sorted(summary["lengths"]), rows <= max_rows and size <= max_bytes, rows)
 
     def match(self, df: DataFrame, ip_col: str = "client_ip", how: str = "inner") -> DataFrame:
         """Every (row of ``df``, block row) pair whose block holds the address.
