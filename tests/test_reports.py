@@ -132,3 +132,12 @@ def test_cluster_and_sort_layout(spark, sf001):
 
 def test_repeat_buyers_matches_reference_sql(spark, sf001):
     assert_matches_sql(jobs.repeat_buyers(spark, sf001), sf001, reports.REPEAT_BUYERS_SQL)
+
+
+def test_project_columns_shapes_rows_for_a_target(spark):
+    from pyspark.sql import functions as F
+    from cartlens.operators.relational import project_columns
+    df = _purchases(spark, [("cloth", "boots")])
+    shaped = project_columns(df, {"category": "product_category", "name_upper": F.upper("product_name")})
+    assert shaped.columns == ["category", "name_upper"]
+    assert tuple(shaped.first()) == ("cloth", "BOOTS")
