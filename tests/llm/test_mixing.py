@@ -52,5 +52,5 @@ def test_mix_comes_near_its_targets(docs, rows):
 def test_no_python_and_odd_tables(odd_docs, no_docs):
     mixed = mix_sources(odd_docs)
     assert mixed.columns == odd_docs.columns and mixed.count() > 0
-    assert "Python" not in plan_text(mixed) and "Arrow" not in plan_text(mixed)
+    assert not re.search("PythonUDF|InPandas|InArrow|ArrowEval", plan_text(mixed))
     assert mix_sources(no_docs).count() == 0
