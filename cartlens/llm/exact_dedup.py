@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..sources.tables import read_table
-from .text import staged
+from .text import join_side, staged
 
 INDEX_COLUMNS = "digest binary, keep_id bigint, group_size bigint, keep_rows bigint"
 
@@ -78,13 +78,13 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     table, path = _new_index(spark)
     marked = mark_copies(docs, table, path)
     copies = marked.where(~F.col("doc_id").eqNullSafe(F.col("keep_id")) | (F.col("keep_rows") > 1))
-    copies = staged(copies, "copies")
-    gone = copies.select(F.col("doc_id").alias("__id"), F.col("digest").alias("__digest")).distinct()
+    copies = staged(copies.select(F.col("doc_id").alias("__id"), F.col("digest").alias("__digest"),
+                                  F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("stays")).distinct(), "copies")
+    gone = join_side(copies.drop("stays"))
     tagged = docs.withColumn("__text_digest", text_digest(F.col("text")))
     same = tagged["doc_id"].eqNullSafe(gone["__id"]) & (tagged["__text_digest"] == gone["__digest"])
     single = tagged.join(gone, same, "left_anti").drop("__text_digest")
-    repeated = copies.where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).select(
-        F.col("doc_id").alias("__id"), F.col("digest").alias("__digest")).distinct()
+    repeated = copies.where("stays").drop("stays")
     if repeated.isEmpty():
         return single
     same = tagged["doc_id"].eqNullSafe(repeated["__id"]) & (tagged["__text_digest"] == repeated["__digest"])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .text import BLANKS, fold_case, staged
+from .text import BLANKS, fold_case, join_side, staged
 
 MIN_LENGTH = 20
 MIN_DOCUMENTS = 3
@@ -47,7 +47,7 @@ def drop_shared_lines(docs: DataFrame, min_length: int = MIN_LENGTH,
     sharing is counted, and rows without ``doc_id`` are one too.  A null text becomes empty.  Columns of ``docs``
     with the two added names are replaced.
     """
-    shared = staged(shared_lines(docs, min_length, min_documents), "shared-lines")
+    shared = join_side(staged(shared_lines(docs, min_length, min_documents), "shared-lines"))
     dropped = (_keyed_lines(docs, min_length).join(shared, ["k1", "k2"])
                .where(~F.col("doc_id").eqNullSafe(F.col("keep_id")))
                .groupBy(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"))

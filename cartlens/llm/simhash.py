@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from ..sources.tables import read_table
 from .components import connected_components
-from .text import staged
+from .text import join_side, staged
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -151,7 +151,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     """
     classes = near_duplicates(docs, shingle_words, max_bits)
     gone = classes.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__id"))
-    gone = staged(gone.distinct(), "near-copies")
+    gone = join_side(staged(gone.distinct(), "near-copies"))
     return docs.join(gone, docs["doc_id"].eqNullSafe(gone["__id"]), "left_anti")
 
 

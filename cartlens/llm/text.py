@@ -11,6 +11,9 @@ from ..session import new_work_dir
 BLANKS = " \t\n\x0b\f\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# Largest table of a few short columns that is sent whole to every task.
+BROADCAST_ROWS = 500_000
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -38,3 +41,12 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_side(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A written table for a join with documents, broadcast if it has at most ``max_rows`` rows.
+
+    The texts on the other side then stay where they are.  A larger table is
+    joined by shuffling both sides.
+    """
+    return F.broadcast(table) if table.count() <= max_rows else table
