@@ -93,10 +93,11 @@ def local_event_time(text: Column | str) -> Column:
 def first_real_local_time(text: Column | str) -> Column:
     """Like :func:`local_event_time` but skips matches that are not real times."""
     text = _col(text)
+    first = local_event_time(text)
     found = F.regexp_extract_all(text, F.lit(LOCAL_TIME), 0)
     times = F.transform(found, lambda s: F.regexp_replace(s, "T", " ").try_cast("timestamp_ntz"))
     real = F.filter(times, lambda t: t.isNotNull())
-    return F.get(real, 0)
+    return F.coalesce(first, F.get(real, 0))
 
 
 def event_date(text: Column | str) -> Column:

@@ -9,7 +9,7 @@ from .. import sql as sql_surface
 from ..operators import ranges
 from ..plans import addresses, geo
 from ..session import new_work_dir
-from ..sources import tables
+from ..sources import files, tables
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -139,12 +139,7 @@ def geo_enrich_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases with the location of every block holding them, written by date."""
     enriched = geo.geo_enrich(*_inputs(spark, tables_dir))
     path = new_work_dir(spark, "enriched_purchases")
-    # Range partitioning on (date, row hash) hands each task a slice of one or
-    # two dates, so every date folder gets few, full files and a hot address
-    # is spread over many tasks.
-    row_hash = F.xxhash64("client_ip", "product_name", "product_category", "product_price", "network")
-    (enriched.repartitionByRange("purchase_date", row_hash)
-     .write.mode("overwrite").partitionBy("purchase_date").parquet(path))
+    (files.by_folder(enriched, "purchase_date").write.mode("overwrite").partitionBy("purchase_date").parquet(path))
     # Read with the written schema so the date folders come back as text.
     return spark.read.schema(enriched.schema).parquet(path).select(*enriched.columns)
 
@@ -164,13 +159,18 @@ def mask_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return addresses.mask_addresses(tables.purchases(spark, tables_dir), 24)
 
 
-def validate_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine mode: write rows with malformed addresses aside and report them."""
+def validate_addresses(spark: SparkSession, tables_dir: str, quarantine: bool = True) -> DataFrame:
+    """Write purchases with valid and with malformed addresses to tables of their own; report the latter.
+
+    Without ``quarantine`` the job fails on the first malformed address and
+    returns the checked purchases otherwise.
+    """
     purchases = tables.purchases(spark, tables_dir)
+    if not quarantine:
+        return tables.staged(addresses.require_valid_addresses(purchases), "checked-purchases")
     good, rejected = addresses.split_invalid_addresses(purchases)
-    path = new_work_dir(spark, "rejected_addresses")
-    rejected.write.mode("overwrite").parquet(path)
-    return addresses.invalid_address_report(spark.read.parquet(path))
+    tables.staged(good, "valid-purchases")
+    return addresses.invalid_address_report(tables.staged(rejected, "rejected-purchases"))
 
 
 def distinct_prefix_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,8 +116,7 @@ def approx_price_quantiles_per_category(spark: SparkSession, tables_dir: str) ->
 
 def approx_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy-hitter categories from one bounded-memory pass."""
-    return sketches.heavy_hitters(_purchases(spark, tables_dir).select("product_category"),
-                                  "product_category", 10, counters=2000)
+    return sketches.heavy_hitters(_purchases(spark, tables_dir).select("product_category"), "product_category", 10)
 
 
 def cluster_and_sort(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,8 +7,7 @@ address is fanned out to each prefix length that occurs among the blocks
 blocks on (prefix length, masked address), packed into one ``long``.  Only true matches come out,
 so nested, overlapping and repeated blocks each give their own row.
 
-Physical strategy, chosen from a checked row count of the prepared block
-side:
+Physical strategy, chosen from the estimated size of the prepared block side:
 
 * **broadcast** - the blocks fit the broadcast limit: the fan-out is probed
   against a hash table on every executor and never shuffled; a hot address
@@ -29,10 +28,7 @@ from pyspark.sql import functions as F
 
 from ..functions import addresses as A
 
-# Conf keys for the largest block table (rows and estimated bytes) that is
-# broadcast to executors.
-BROADCAST_ROWS_CONF = "cartlens.geo.broadcastMaxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Conf key for the largest block table, in estimated bytes, that is broadcast to executors.
 BROADCAST_BYTES_CONF = "cartlens.geo.broadcastMaxBytes"
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
@@ -120,27 +116,22 @@ class BlockIndex:
 
     ``blocks`` holds ``network_size``, ``network_ip`` and any payload
     columns; ``lengths`` the prefix lengths present; ``broadcast`` whether
-    the checked row count fits the broadcast limit.
+    the estimated bytes fit the broadcast limit.
     """
 
     blocks: DataFrame
     lengths: list[int]
     broadcast: bool
-    rows: int
 
     @classmethod
-    def build(cls, blocks: DataFrame, payload: Sequence[str], max_rows: int | None = None,
-              max_bytes: int | None = None) -> BlockIndex:
+    def build(cls, blocks: DataFrame, payload: Sequence[str], max_bytes: int | None = None) -> BlockIndex:
         """Prepare the block side and check its size.
 
-        One small job over the block table counts its rows, collects the
-        prefix lengths present and estimates the bytes a broadcast would
-        hold (key, row overhead and payload, text by its UTF-8 length).  The
-        blocks are broadcast only when both counts are within the limits.
+        One small job over the block table collects the prefix lengths
+        present and estimates the bytes a broadcast would hold (key, row
+        overhead and payload, text by its UTF-8 length).
         """
         spark = blocks.sparkSession
-        if max_rows is None:
-            max_rows = int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
         if max_bytes is None:
             max_bytes = int(spark.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
         keyed = blocks.select("network_size", "network_ip", *payload)
@@ -149,10 +140,19 @@ class BlockIndex:
         for column in payload:
             width = width + (F.coalesce(F.octet_length(column), F.lit(0)) + F.lit(8)
                              if types[column] == "string" else F.lit(8))
-        summary = keyed.agg(F.count(F.lit(1)).alias("rows"), F.collect_set("network_size").alias("lengths"),
+        summary = keyed.agg(F.collect_set("network_size").alias("lengths"),
                             F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()
-        rows, size = int(summary["rows"]), int(summary["bytes"])
-        return cls(keyed, sorted(summary["lengths"]), rows <= max_rows and size <= max_bytes, rows)
+        return cls(keyed, sorted(summary["lengths"]), int(summary["bytes"]) <= max_bytes)
+
+    def _keyed(self) -> DataFrame:
+        payload = [c for c in self.blocks.columns if c not in ("network_size", "network_ip")]
+        keyed = self.blocks.select(_packed_key("network_size", "network_ip").alias("__key"), *payload)
+        return F.broadcast(keyed) if self.broadcast else keyed
+
+    def match_values(self, df: DataFrame, value_col: str) -> DataFrame:
+        """Every (row, block row) pair for rows that already have a numeric address."""
+        fan = _keyed_fanout(df, self.lengths, value_col)
+        return fan.join(self._keyed(), "__key").drop("__key")
 
     def match(self, df: DataFrame, ip_col: str = "client_ip", how: str = "inner") -> DataFrame:
         """Every (row of ``df``, block row) pair whose block holds the address.
@@ -166,22 +166,24 @@ class BlockIndex:
         hash relation.
         """
         payload = [c for c in self.blocks.columns if c not in ("network_size", "network_ip")]
-        keyed = self.blocks.select(_packed_key("network_size", "network_ip").alias("__key"), *payload)
         rows = with_address_value(df, ip_col, "__ip")
         if how == "inner":
             if self.broadcast or df.isStreaming:
                 # A stream joins each micro-batch's fan-out to the static blocks.
-                blocks = F.broadcast(keyed) if self.broadcast else keyed
-                fan = _keyed_fanout(rows, self.lengths)
-                return fan.join(blocks, "__key").select(*df.columns, *payload)
+                return self.match_values(rows, "__ip").select(*df.columns, *payload)
         elif how != "left":
             raise ValueError(f"unsupported join type {how!r}")
         # Match each distinct address once, then join the rows back on the
         # address value.  The distinct step combines a hot address map-side.
-        addresses = rows.select("__ip").distinct()
-        blocks = F.broadcast(keyed) if self.broadcast else keyed
-        hits = _keyed_fanout(addresses, self.lengths).join(blocks, "__key").select("__ip", *payload)
-        return rows.join(hits, "__ip", how).select(*df.columns, *payload)
+        # Rows without a valid address stay out of the join.
+        valid = rows.where(F.col("__ip").isNotNull())
+        hits = self.match_values(valid.select("__ip").distinct(), "__ip").select("__ip", *payload)
+        matched = valid.join(hits, "__ip", how).select(*df.columns, *payload)
+        if how == "inner":
+            return matched
+        types = dict(self.blocks.dtypes)
+        return matched.unionByName(rows.where(F.col("__ip").isNull()).select(
+            *df.columns, *[F.lit(None).cast(types[c]).alias(c) for c in payload]))
 
 
 def _packed_key(size: str, value: str) -> Column:
@@ -189,8 +191,8 @@ def _packed_key(size: str, value: str) -> Column:
     return F.shiftleft(F.col(value), 6).bitwiseOR(F.col(size).cast("long"))
 
 
-def _keyed_fanout(rows: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    fan = expand_prefixes(rows, "__ip", lengths)
+def _keyed_fanout(rows: DataFrame, lengths: Sequence[int], value_col: str) -> DataFrame:
+    fan = expand_prefixes(rows, value_col, lengths)
     return fan.select(*[F.col(c) for c in rows.columns], _packed_key("network_size", "masked_ip").alias("__key"))
 
 

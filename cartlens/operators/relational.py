@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.tables import staged
+
 Order = Sequence[Column | str]
 
 
@@ -76,20 +77,16 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(tagged, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-def with_group_count(df: DataFrame, keys: Sequence[str], name: str = "group_rows",
-                     broadcast_rows: int = 2_000_000) -> DataFrame:
+def with_group_count(df: DataFrame, keys: Sequence[str], name: str = "group_rows") -> DataFrame:
     """Attach to every row the number of rows sharing its keys (null equals null).
 
     The counts come from a hash aggregate with map-side combining, instead
     of a window that would pull a hot group into a single task.  They are
-    kept, counted, and broadcast back to the rows when there are at most
-    ``broadcast_rows`` groups, so the rows themselves are never shuffled;
-    beyond that a shuffle join is used and adaptive execution splits a hot
-    group's partition.
+    written to the work folder first, so Spark knows their size and decides
+    by it whether to broadcast them; in a shuffle join adaptive execution
+    splits a hot group's partition.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).persist(StorageLevel.MEMORY_AND_DISK)
-    small = counts.count() <= broadcast_rows
-    return null_safe_join(df, F.broadcast(counts) if small else counts, keys)
+    return null_safe_join(df, staged(df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)), "group-counts"), keys)
 
 
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -128,22 +125,8 @@ def _runs_in_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return flagged.withColumn("run_start", F.max(F.when(F.col("__start"), F.col("o"))).over(running))
 
 
-def _hot_values(rows: DataFrame, hot_rows: int, sample_fraction: float, max_hot: int) -> DataFrame:
-    """Partition values estimated, from a sample, to hold at least ``hot_rows`` rows.
-
-    The estimate only steers work between two exact paths, so sampling
-    error never changes a result.  At most ``max_hot`` values are kept,
-    which bounds the broadcast that tags them.
-    """
-    threshold = max(1, int(hot_rows * sample_fraction))
-    counts = (rows.select("p").sample(False, sample_fraction, seed=7).groupBy("p")
-              .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= threshold))
-    return counts.orderBy(F.desc("n")).limit(max_hot).select("p", F.lit(True).alias("__hot"))
-
-
 def sum_runs(df: DataFrame, partition_by: str, order_by: str, key: str, value: str,
-             chunk_size: int = 1 << 20, hot_rows: int = 1 << 20, sample_fraction: float = 0.01,
-             max_hot: int = 10_000) -> DataFrame:
+             chunk_size: int = 1 << 20, hot_rows: int = 1 << 20) -> DataFrame:
     """Sum each run of consecutive rows with equal ``key`` within a partition key.
 
     Rows of every ``partition_by`` value are taken in ``order_by`` order (a
@@ -154,19 +137,24 @@ def sum_runs(df: DataFrame, partition_by: str, order_by: str, key: str, value: s
     Output: ``partition_by``, ``run_start`` (first ``order_by`` of the run),
     ``key``, ``rows`` and ``total`` (sum of ``value``, nulls ignored).
 
-    Ordinary partition values are handled by one window per value.  Values
-    holding very many rows (found from a sample) would each land whole in
-    one task that way, so their rows are cut into chunks of ``chunk_size``
-    consecutive order values; runs are found inside each chunk and
-    stitched across chunk edges from small per-chunk summaries.
+    The input is read once and written to the work folder.  Values with fewer
+    than ``hot_rows`` rows are handled by one window per value.  Others would
+    each land whole in one task that way, so their rows are cut into chunks
+    of ``chunk_size`` consecutive order values; runs are found inside each
+    chunk and stitched across chunk edges from small per-chunk summaries.
     """
-    rows = df.select(F.col(partition_by).alias("p"), F.col(order_by).alias("o"),
-                     F.col(key).alias("k"), F.col(value).alias("v"))
-    hot = _hot_values(rows, hot_rows, sample_fraction, max_hot)
-    tagged = rows.join(F.broadcast(hot), "p", "left")
-    cold = _runs_in_order(tagged.where(F.col("__hot").isNull()).drop("__hot"), ["p"])
-    warm = _chunked_runs(tagged.where(F.col("__hot")).drop("__hot"), chunk_size)
-    runs = cold.select("p", "run_start", "k", "v").unionByName(warm.select("p", "run_start", "k", "v"))
+    rows = staged(df.select(F.col(partition_by).alias("p"), F.col(order_by).alias("o"),
+                            F.col(key).alias("k"), F.col(value).alias("v")), "run-rows")
+    counts = rows.groupBy("p").agg(F.count(F.lit(1)).alias("n"))
+    hot = staged(counts.where(F.col("n") >= hot_rows).select("p"), "hot-values")
+    if hot.isEmpty():
+        runs = _runs_in_order(rows, ["p"])
+    else:
+        # At most one value in every hot_rows rows is hot, so this table is small.
+        hot = F.broadcast(hot)
+        cold = _runs_in_order(rows.join(hot, "p", "left_anti"), ["p"]).select("p", "run_start", "k", "v")
+        runs = cold.unionByName(_chunked_runs(rows.join(hot, "p", "left_semi"), chunk_size)
+                                .select("p", "run_start", "k", "v"))
     return (runs.groupBy("p", "run_start")
             .agg(F.first("k").alias(key), F.count(F.lit(1)).alias("rows"), F.sum("v").alias("total"))
             .withColumnRenamed("p", partition_by))

@@ -1,65 +1,17 @@
-"""Mergeable heavy-hitter sketch (Misra-Gries) for bounded-memory top-k counts.
-
-Every task keeps at most ``counters`` candidate keys while it streams its
-Arrow batches: when the table overflows, the ``counters + 1``-th largest
-count is subtracted from all entries and the non-positive ones are dropped
-(the Misra-Gries merge).  The amount subtracted is tracked, so each task
-gives lower bounds ``low(x)`` and an error ``d`` with
-``low(x) <= count(x) <= low(x) + d``.
-
-Summaries of all tasks are combined with an ordinary aggregation: the sum of
-the lower bounds plus the sum of the errors is an estimate that is never
-below the true count and exceeds it by at most ``N / (counters + 1)``.
-"""
+"""Heavy hitters: the most frequent values from one bounded-memory pass."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SUMMARY = "kind string, is_null boolean, item string, low long, error long"
-
-
-def _summarize(counters: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = pd.Series(dtype="int64")
-        error = 0
-        for batch in batches:
-            keys = batch["item"]
-            counts = (pd.DataFrame({"is_null": keys.isna(), "item": keys.fillna("")})
-                      .groupby(["is_null", "item"]).size().astype("int64"))
-            table = counts if table.empty else table.add(counts, fill_value=0).astype("int64")
-            if len(table) > counters:
-                cut = int(table.nlargest(counters + 1).iloc[-1])
-                table = table[table > cut] - cut
-                error += cut
-        if not table.empty:
-            out = table.rename("low").reset_index()
-            out["item"] = out["item"].astype(object).where(~out["is_null"], None)
-            out["kind"] = "count"
-            out["error"] = 0
-            yield out[["kind", "is_null", "item", "low", "error"]]
-        yield pd.DataFrame({"kind": ["error"], "is_null": [None], "item": [None], "low": [0], "error": [error]})
-    return run
-
-
-def heavy_hitters(df: DataFrame, column: str, k: int, counters: int = 2000) -> DataFrame:
-    """Up to k most frequent values of ``column`` with over-estimated counts.
 
-    The estimate is never below the true count and is at most
-    ``N / (counters + 1)`` above it; every value with more than ``N / k``
-    rows is listed when ``counters >= k``.  Null is its own value.
+def heavy_hitters(df: DataFrame, column: str, k: int, counters: int = 10_000) -> DataFrame:
+    """Up to k most frequent values of ``column`` with an ``estimate`` of their rows.
 
-    The data is read once; the per-task summaries (at most ``counters``
-    rows each) are checkpointed to the shared work folder and then merged.
+    A frequent-items sketch with ``counters`` counters is filled in every
+    task and merged.  The estimate is never below the true count and at most
+    ``3.5 / counters`` of all rows above it.  Null is its own value.
     """
-    summaries = (df.select(F.col(column).cast("string").alias("item"))
-                 .mapInPandas(_summarize(counters), _SUMMARY).checkpoint(eager=True))
-    total_error = summaries.where(F.col("kind") == "error").agg(F.sum("error")).first()[0] or 0
-    estimates = (summaries.where(F.col("kind") == "count").groupBy("is_null", "item")
-                 .agg((F.sum("low") + F.lit(total_error)).alias("estimate"))
-                 .select(F.when(~F.col("is_null"), F.col("item")).alias(column), "estimate"))
-    return estimates.orderBy(F.desc("estimate"), F.asc_nulls_first(column)).limit(k)
+    found = df.agg(F.call_function("approx_top_k", F.col(column), F.lit(k), F.lit(counters)).alias("top")).select(F.inline("top"))
+    return found.select(F.col("item").alias(column), F.col("count").alias("estimate"))

@@ -225,24 +225,23 @@ def multi_match_addresses(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
             .where(F.col("matches") >= 2))
 
 
-def _address_status(purchases: DataFrame, blocks: DataFrame, locations: DataFrame) -> DataFrame:
-    """Per distinct valid address: whether any block holds it, and any named country."""
-    addresses = purchases.select("client_ip").where(A.is_valid_address("client_ip")).distinct()
+def _address_status(addresses: DataFrame, blocks: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per distinct address value ``ip`` that a block holds: whether one leads to a named country."""
     named = locations.select("geoname_id", F.lit(True).alias("named")).where(named_country())
     index = BlockIndex.build(matchable_blocks(blocks), ["geoname_id"])
-    hits = index.match(addresses).join(named, "geoname_id", "left")
-    return hits.groupBy("client_ip").agg(F.max(F.coalesce("named", F.lit(False))).alias("located"))
+    hits = index.match_values(addresses.distinct(), "ip").join(named, "geoname_id", "left")
+    return hits.groupBy("ip").agg(F.max(F.coalesce("named", F.lit(False))).alias("located"))
 
 
 def unlocated_purchases(purchases: DataFrame, blocks: DataFrame, locations: DataFrame) -> DataFrame:
     """Purchases the country report cannot place, with the reason."""
-    status = _address_status(purchases, blocks, locations)
     cols = ["product_name", "product_category", "product_price", "tstmp", "client_ip"]
-    joined = purchases.select(*cols).join(status, "client_ip", "left")
-    reason = (F.when(~F.coalesce(A.is_valid_address("client_ip"), F.lit(False)), "invalid_address")
-              .when(F.col("located").isNull(), "no_block")
-              .when(~F.col("located"), "no_country"))
-    return joined.select(*cols, reason.alias("reason")).where(F.col("reason").isNotNull())
+    valued = with_address_value(purchases.select(*cols), "client_ip", "ip")
+    valid = valued.where(F.col("ip").isNotNull())
+    unlocated = valid.join(_address_status(valid.select("ip"), blocks, locations), "ip", "left").select(
+        *cols, F.when(F.col("located").isNull(), "no_block").when(~F.col("located"), "no_country").alias("reason"))
+    invalid = valued.where(F.col("ip").isNull()).select(*cols, F.lit("invalid_address").alias("reason"))
+    return unlocated.where(F.col("reason").isNotNull()).unionByName(invalid)
 
 
 def geo_enrich(purchases: DataFrame, blocks: DataFrame, locations: DataFrame) -> DataFrame:

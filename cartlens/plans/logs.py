@@ -51,7 +51,7 @@ def reject_reason(line: F.Column | str = "line", fields: F.Column | str | None =
             .when(count < 5, "short")
             .when(count > 5, "long")
             .when(L.parse_price(price).isNull(), "price")
-            .when(L.local_event_time(line).isNull(), "time")
+            .when(L.first_real_local_time(line).isNull(), "time")
             .when(~F.coalesce(A.is_valid_address(ip), F.lit(False)), "address"))
 
 
@@ -60,7 +60,7 @@ def checked_lines(log: DataFrame) -> DataFrame:
     fields and its event date, from a single split of the line."""
     split = with_fields(log)
     return split.select(*log.columns, reject_reason("line", FIELDS).alias("reason"),
-                        *L.typed_fields(FIELDS), L.event_date("line").alias("purchase_date"))
+                        *L.typed_fields(FIELDS), F.to_date(L.first_real_local_time("line")).alias("purchase_date"))
 
 
 def quarantine_bad_lines(log: DataFrame) -> DataFrame:
@@ -85,12 +85,11 @@ def stamp_event_time(log: DataFrame) -> DataFrame:
 def dedupe_redelivered_lines(log: DataFrame) -> DataFrame:
     """One row per distinct line text: its first arrival (smallest offset).
 
-    The minimum of a struct led by the unique offset picks the whole first
-    row; it is combined map-side, so an often-repeated line (such as the
-    empty line) is reduced before the shuffle.
+    Only the unique offsets are reduced, map-side first, so an often-repeated
+    line (such as the empty line) is one row per task; they then pick whole rows.
     """
-    first = F.min(F.struct("log_offset", "received_at", "agent")).alias("first")
-    return log.groupBy("line").agg(first).select("first.log_offset", "first.received_at", "first.agent", "line")
+    first = log.groupBy("line").agg(F.min("log_offset").alias("log_offset")).select("log_offset")
+    return log.select("log_offset", "received_at", "agent", "line").join(first, "log_offset", "left_semi")
 
 
 def late_arrivals(log: DataFrame, late_seconds: int = 86_400) -> DataFrame:
@@ -146,7 +145,7 @@ def agent_throughput(log: DataFrame) -> DataFrame:
 
 def hourly_event_counts(log: DataFrame) -> DataFrame:
     """Lines and spend per whole clock hour of written event time."""
-    timed = with_fields(log).select(F.date_trunc("hour", L.local_event_time("line")).alias("window_start"),
+    timed = with_fields(log).select(F.window(L.local_event_time("line"), "1 hour").start.alias("window_start"),
                                     L.parse_price(L.field(F.col(FIELDS), 2)).alias("price"))
     return (timed.where(F.col("window_start").isNotNull()).groupBy("window_start")
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("money")))

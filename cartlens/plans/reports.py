@@ -197,10 +197,12 @@ def repeat_buyers(purchases: DataFrame) -> DataFrame:
     purchases on dated rows.  One aggregate per address, combined map-side.
     """
     dated = purchases.where(F.col("client_ip").isNotNull() & F.col("purchase_date").isNotNull())
+    day = F.col("purchase_date").cast("date")
     return (dated.groupBy("client_ip").agg(
-        F.count_distinct("purchase_date").alias("dates"), F.min("purchase_date").alias("first_date"),
-        F.max("purchase_date").alias("last_date"), _rows().alias("purchases"))
-        .where(F.col("dates") >= 2))
+        F.count_distinct(day).alias("dates"), F.min(day).alias("first"), F.max(day).alias("last"),
+        _rows().alias("purchases")).where(F.col("dates") >= 2)
+        .select("client_ip", "dates", F.date_format("first", "yyyy-MM-dd").alias("first_date"),
+                F.date_format("last", "yyyy-MM-dd").alias("last_date"), "purchases"))
 
 
 # Reference SQL (DuckDB dialect) for the count reports, over views named

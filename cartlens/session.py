@@ -10,7 +10,6 @@ is refused rather than silently writing to one machine's disk.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -73,17 +72,3 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique path below the work root for one run of a job."""
     root = work_root(spark)
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    """True for plain or ``file:`` paths on the local filesystem."""
-    return path.startswith("/") or path.startswith("file:")
-
-
-def local_os_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python's file functions can use the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import PURCHASE_COLUMNS
+from ..session import new_work_dir
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -39,6 +40,18 @@ def purchase_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "purchase_log")
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder in the shared work folder and return a scan of it.
+
+    For results that several later steps read: nothing upstream is computed
+    twice, nothing stays cached in the session, and a lost executor costs
+    only the tasks it was running.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_table(df: DataFrame, name: str, fmt: str = "parquet", path: str | None = None) -> DataFrame:
     """Replace a catalog table whole with the rows of ``df`` and return the table.
 

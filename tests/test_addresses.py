@@ -1,4 +1,4 @@
-"""Address and CIDR expressions: published vectors, edge cases and properties."""
+"""Address and CIDR expressions: conversions, edge cases and properties."""
 
 from __future__ import annotations
 
@@ -12,34 +12,14 @@ from pyspark.sql import functions as F
 from cartlens.functions import addresses as A
 from cartlens.operators.cidr import parse_networks, with_address_value
 
-# CIDR text, unsigned base value, the same read as a signed 32-bit int.
-CONVERSIONS = [
-    ("0.0.0.0/8", 0, 0),
-    ("255.255.255.255/8", 4294967295, -1),
-    ("0.1.0.1/8", 65537, 65537),
-    ("0.0.127.127/8", 32639, 32639),
-    ("0.0.128.128/8", 32896, 32896),
-    ("0.0.125.125/8", 32125, 32125),
-    ("0.0.255.255/32", 65535, 65535),
-    ("127.0.0.1/32", 2130706433, 2130706433),
-    ("255.0.0.0/8", 4278190080, -16777216),
-    ("127.255.255.255/32", 2147483647, 2147483647),
-    ("128.0.0.0/32", 2147483648, -2147483648),
-]
-
-# Address, prefix length, expected subnet.
-MASKS = [
-    ("255.255.255.255", 32, "255.255.255.255"),
-    ("255.255.255.255", 31, "255.255.255.254"),
-    ("255.255.255.255", 30, "255.255.255.252"),
-    ("255.255.255.255", 24, "255.255.255.0"),
-    ("255.255.255.255", 23, "255.255.254.0"),
-    ("255.255.255.255", 16, "255.255.0.0"),
-    ("255.255.255.255", 0, "0.0.0.0"),
-    ("162.167.191.255", 16, "162.167.0.0"),
-    ("162.167.191.255", 12, "162.160.0.0"),
-    ("162.167.191.255", 3, "160.0.0.0"),
-]
+# CIDR text, unsigned base value, the same read as a signed 32-bit int: around the sign change and others.
+CONVERSIONS = [(f"{ip}/{size}", int(ip), int(ip) - (1 << 32) * (int(ip) >> 31)) for ip, size in [
+    (ipaddress.IPv4Address(value), size) for value, size in
+    [(0, 0), (7, 32), (0x0A141E28, 9), (0x7FFFFFFE, 31), (0x80000001, 17), (0xC0A80A0A, 24), (0xFFFFFFFF, 1)]]]
+
+# Address, prefix length, expected subnet, for every length.
+MASKS = [(ip, n, str(ipaddress.ip_network(f"{ip}/{n}", strict=False).network_address))
+         for ip in ("201.77.90.173", "54.219.165.86") for n in range(33)]
 
 INVALID = ["1.2.3", "1.2.3.4.5", "a.b.c.d", "", "::1", "256.18.1.0", " 10.1.2.3", "10.1.2.3 ",
            "10.1.2.3\n", "1..2.3", "-1.2.3.4", "1.2.3.4/24", "１.2.3.4"]
@@ -55,9 +35,8 @@ def test_network_conversions(spark):
 
 
 def test_prefix_sizes(spark):
-    df = spark.createDataFrame([("255.255.255.255/8",), ("255.255.255.255/32",), ("255.255.255.255/24",)],
-                               "network string")
-    assert [r[0] for r in df.select(A.network_size("network")).collect()] == [8, 32, 24]
+    df = spark.createDataFrame([(f"9.8.7.6/{n}",) for n in (0, 5, 19, 32)], "network string")
+    assert [r[0] for r in df.select(A.network_size("network")).collect()] == [0, 5, 19, 32]
 
 
 def test_masks(spark):
@@ -65,7 +44,7 @@ def test_masks(spark):
     out = df.select("ip", "n", A.dotted(A.masked_value(A.address_value("ip"), F.col("n"))).alias("s")).collect()
     for row, (_, _, expected) in zip(out, MASKS):
         assert row.s == expected
-    for ip, n, expected in MASKS:
+    for ip, n, expected in MASKS[::11]:
         literal = spark.range(1).select(A.dotted(A.masked_value(A.address_value(F.lit(ip)), n))).first()[0]
         assert literal == expected
 

@@ -7,11 +7,13 @@ import glob
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartlens.jobs import logs as log_jobs
 from cartlens.jobs import pipeline
 from cartlens.sources import files, tables
+from cartlens.sources.jdbc import check_not_narrowing
 from tests.helpers import assert_same_rows, spark_rows
 
 PURCHASE = ("product_name string, product_category string, product_price double, tstmp string, "
@@ -19,8 +21,8 @@ PURCHASE = ("product_name string, product_category string, product_price double,
 
 # Made-up purchases, including nulls, an empty string and an undated row.
 ROWS = [
-    ("kettle", "kitchen", 1012.37, "2025-03-06T12:41:07.000+03:00", "18.37.19.1", "2025-03-06"),
-    ("kettle", "kitchen", 1012.37, "2025-03-06T12:41:07.000+03:00", "18.37.19.1", "2025-03-06"),
+    ("kettle", "kitchen", 48.95, "2025-03-06T09:26:53.000+03:00", "61.14.200.7", "2025-03-06"),
+    ("kettle", "kitchen", 48.95, "2025-03-06T09:26:53.000+03:00", "61.14.200.7", "2025-03-06"),
     ("mug", None, None, "2025-03-07T01:00:00.000+00:00", "1.2.3", "2025-03-07"),
     ("lamp", "", 1.0e7, "07/03/2025 10:00:00", None, None),
     (None, "decor", 0.1, "2025-03-14T10:00:00.000+00:00", "10.0.0.1", "2025-03-14"),
@@ -50,7 +52,7 @@ def test_read_purchase_files_skips_tmp_and_nests(spark, workdir):
     shutil.copyfile(done[0], done[0] + ".tmp")
     back = files.read_purchase_files(spark, root)
     assert back.columns == ["product_name", "product_category", "product_price", "tstmp", "client_ip"]
-    expected = [tuple(None if v == "" else v for v in r[:5]) for r in ROWS if r[5] is not None]
+    expected = [tuple(None if v == "" else v for v in r[:5]) for r in ROWS]
     assert_same_rows(spark_rows(back), expected)
 
 
@@ -65,6 +67,36 @@ def test_register_table_sees_only_attached_dates_and_drop_keeps_files(spark, wor
     assert sorted(glob.glob(f"{root}/**/part-*", recursive=True)) == before
 
 
+def test_undated_rows_and_carriage_returns_survive_landing(spark, workdir):
+    rows = [("red\rlamp", "c", 1.0, "t", "1.2.3.4\r", "2025-03-06"), ("x", "c", 2.0, None, None, None)]
+    files.land_purchase_files(spark.createDataFrame(rows, _purchases(spark).schema), f"{workdir}/in")
+    back = sorted(tuple(r) for r in files.read_purchase_files(spark, f"{workdir}/in").collect())
+    assert back == [rows[0][:5], rows[1][:5]]
+    table = files.register_purchase_table(spark, "test_returns", f"{workdir}/in", [dt.date(2025, 3, 6)])
+    assert [tuple(r) for r in table.collect()] == [(*rows[0][:5], dt.date(2025, 3, 6))]
+
+
+@pytest.mark.parametrize("folders", [files.BARE_FOLDERS, files.DATE_FOLDERS])
+def test_other_folder_layouts_can_be_attached(spark, workdir, folders):
+    day = dt.date(2025, 3, 6)
+    spark.createDataFrame([("lamp,home,2.5,t,1.2.3.4",)], "value string").write.text(f"{workdir}/{day.strftime(folders)}")
+    table = files.register_purchase_table(spark, "test_layouts", workdir, [day], folders)
+    assert [tuple(r) for r in table.collect()] == [("lamp", "home", 2.5, "t", "1.2.3.4", day)]
+
+
+@pytest.mark.parametrize("source, target, fits", [
+    ("double", "float", False), ("double", "decimal(30,2)", False), ("bigint", "float", False), ("bigint", "int", False),
+    ("bigint", "decimal(5,0)", False), ("decimal(9,2)", "int", False), ("int", "bigint", True), ("int", "double", True),
+    ("bigint", "decimal(19,0)", True), ("float", "double", True), ("string", "string", True)])
+def test_narrowing_is_refused(spark, source, target, fits):
+    schemas = [spark.createDataFrame([], f"v {t}").schema for t in (source, target)]
+    if fits:
+        check_not_narrowing(*schemas)
+    else:
+        with pytest.raises(ValueError, match="narrowed"):
+            check_not_narrowing(*schemas)
+
+
 def test_dimension_csv_loads_by_header_and_replaces(spark, workdir, sf0001):
     blocks = spark.read.parquet(f"{sf0001}/network_blocks.parquet")
     # The columns are written in another order to show they are read by name.

@@ -11,24 +11,24 @@ from pyspark.sql import functions as F
 from cartlens.jobs import logs as jobs
 from cartlens.operators.relational import sum_runs
 from cartlens.plans import logs
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, plan_text
 
 LOG = "log_offset long, received_at timestamp, agent string, line string"
 T0 = dt.datetime(2025, 3, 6, 12, 0, 0)
 
 # Made-up raw lines for the tests, one per case.
 LINES = [
-    "kettle,kitchen,1012.37,2020-03-06T12:41:07.000+03:00,18.37.19.1",       # good
-    '"mug, boxed",kitchen,5,2020-03-06T12:41:07.000+03:00,18.37.19.1',      # quoted comma
-    "kettle,kitchen,n/a,2020-03-06T12:41:07.000+03:00,18.37.19.1",          # bad price
+    "kettle,kitchen,48.95,2020-03-06T09:26:53.000+03:00,61.14.200.7",       # good
+    '"mug, boxed",kitchen,5,2020-03-06T09:26:53.000+03:00,61.14.200.7',      # quoted comma
+    "kettle,kitchen,n/a,2020-03-06T09:26:53.000+03:00,61.14.200.7",          # bad price
     "kettle,kitchen,10.5",                                                  # short
-    "kettle,kitchen,10.5,2020-03-06T12:41:07.000+03:00,18.37.19.1,extra",   # long
-    "kettle,kitchen,10.5,,18.37.19.1",                                      # no time
-    "kettle,kitchen,10.5,2020-03-06T12:41:07.000+03:00,1.2.3",              # bad address
-    " kettle,kitchen,10.5,2020-03-06T12:41:07.000+03:00,18.37.19.1\r",      # blank and CR
+    "kettle,kitchen,10.5,2020-03-06T09:26:53.000+03:00,61.14.200.7,extra",   # long
+    "kettle,kitchen,10.5,,61.14.200.7",                                      # no time
+    "kettle,kitchen,10.5,2020-03-06T09:26:53.000+03:00,1.2.3",              # bad address
+    " kettle,kitchen,10.5,2020-03-06T09:26:53.000+03:00,61.14.200.7\r",      # blank and CR
     "",                                                                     # empty
     "   ",                                                                  # blanks only
-    "kettle,kitchen,1e3,2020-02-30T12:41:07.000+03:00,18.37.19.1",          # no real time
+    "kettle,kitchen,1e3,2020-02-30T09:26:53.000+03:00,61.14.200.7",          # no real time
     "kettle,,-2.5E-1,2020-03-06T23:30:00.000-08:00,0.0.0.0",                # empty category
 ]
 
@@ -39,13 +39,13 @@ def _log(spark, lines):
 
 def test_parse_lines(spark):
     rows = {r.log_offset: r for r in logs.parse_purchase_lines(_log(spark, LINES)).collect()}
-    assert tuple(rows[0])[1:] == ("kettle", "kitchen", 1012.37, "2020-03-06T12:41:07.000+03:00", "18.37.19.1")
+    assert tuple(rows[0])[1:] == ("kettle", "kitchen", 48.95, "2020-03-06T09:26:53.000+03:00", "61.14.200.7")
     assert rows[1].product_name == "mug, boxed" and rows[1].product_price == 5.0
     assert rows[2].product_price is None
     assert rows[3].tstmp is None and rows[3].client_ip is None and rows[3].product_price == 10.5
-    assert rows[4].client_ip == "18.37.19.1"
+    assert rows[4].client_ip == "61.14.200.7"
     assert rows[5].tstmp is None
-    assert rows[7].product_name == " kettle" and rows[7].client_ip == "18.37.19.1\r"
+    assert rows[7].product_name == " kettle" and rows[7].client_ip == "61.14.200.7\r"
     assert tuple(rows[8])[1:] == (None,) * 5
     assert rows[10].product_price == 1000.0
     assert rows[11].product_category is None and rows[11].product_price == -0.25
@@ -92,16 +92,38 @@ def test_late_arrivals_against_pandas(spark, sf001):
         assert worst == pytest.approx(row["worst"], abs=1e-3)
 
 
-RUNS = [("a", 1), ("a", 2), ("a", 3), ("b", 2), ("b", 3), ("c", 10), ("a", 1), ("a", 2)]
+# Made up: a run of one, a null run, and a key that returns twice.
+RUNS = [("tea", 4), (None, 7), (None, 1), ("tea", 5), ("tea", 6), ("jam", 9), ("tea", 2), ("jam", 8), ("jam", 8), ("jam", 1)]
 
 
 @pytest.mark.parametrize("chunk,hot", [(1, 1), (2, 1), (3, 1), (1 << 20, 1), (1 << 20, 1 << 20)])
 def test_sum_runs_fixture(spark, chunk, hot):
     df = spark.createDataFrame([("ip", i, k, float(v)) for i, (k, v) in enumerate(RUNS)],
                                "p string, o long, k string, v double")
-    runs = sum_runs(df, "p", "o", "k", "v", chunk_size=chunk, hot_rows=hot, sample_fraction=1.0)
+    runs = sum_runs(df, "p", "o", "k", "v", chunk_size=chunk, hot_rows=hot)
     out = [(r.k, r.rows, r.total) for r in runs.orderBy("run_start").collect()]
-    assert out == [("a", 3, 6.0), ("b", 2, 5.0), ("c", 1, 10.0), ("a", 2, 3.0)]
+    assert out == [("tea", 1, 4.0), (None, 2, 8.0), ("tea", 2, 11.0), ("jam", 1, 9.0), ("tea", 1, 2.0), ("jam", 3, 17.0)]
+
+
+def test_sum_runs_reads_its_input_once(spark, sf001):
+    plan = plan_text(jobs.sum_runs(spark, sf001))
+    assert "purchase_log.parquet" not in plan and "run-rows" in plan
+
+
+def test_times_in_a_zone_with_a_clock_change(spark):
+    # On this day New York clocks jump from 02:00 to 03:00; lines carry local times as written elsewhere.
+    lines = ["a,b,1,2025-03-09T02:15:00.000+03:00,1.2.3.4", "a,b,2,2025-03-09T03:15:00.000+03:00,1.2.3.4",
+             "2025-02-30T10:00:00.000,b,3,2025-03-09T03:59:59.999Z,1.2.3.4", "a,b,3,2025-02-30T10:00:00.000Z,1.2.3.4"]
+    log = spark.createDataFrame(list(enumerate(lines)), "log_offset long, line string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        hours = {r.window_start.hour: (r.lines, r.money) for r in logs.hourly_event_counts(log).collect()}
+        rejected = {r.log_offset: r.reason for r in logs.quarantine_bad_lines(log).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert hours == {2: (1, 1.0), 3: (1, 2.0)}
+    assert rejected == {3: "time"}
 
 
 def test_sum_runs_edges(spark):
@@ -109,8 +131,7 @@ def test_sum_runs_edges(spark):
     assert sum_runs(spark.createDataFrame([], schema), "p", "o", "k", "v").count() == 0
     rows = [("x", 0, None, None), ("x", 5, None, 1.0), ("x", 7, "a", None), ("y", 1, "a", 2.0), ("x", 9, None, 3.0)]
     for hot in (1, 100):
-        runs = sum_runs(spark.createDataFrame(rows, schema), "p", "o", "k", "v", chunk_size=4, hot_rows=hot,
-                        sample_fraction=1.0)
+        runs = sum_runs(spark.createDataFrame(rows, schema), "p", "o", "k", "v", chunk_size=4, hot_rows=hot)
         out = sorted((r.p, r.run_start, r.k, r.rows, r.total) for r in runs.collect())
         assert out == [("x", 0, None, 2, 1.0), ("x", 7, "a", 1, None), ("x", 9, None, 1, 3.0),
                        ("y", 1, "a", 1, 2.0)]
@@ -141,7 +162,7 @@ def test_sum_runs_against_pandas(spark, sf001):
     fields = logs.with_fields(df).select(
         F.col("log_offset"), F.get(F.col(logs.FIELDS), 1).alias("k"),
         F.get(F.col(logs.FIELDS), 4).alias("p"), F.lit(1.0).alias("v")).where(F.col("p").isNotNull())
-    hot = sum_runs(fields, "p", "log_offset", "k", "v", chunk_size=64, hot_rows=50, sample_fraction=1.0)
+    hot = sum_runs(fields, "p", "log_offset", "k", "v", chunk_size=64, hot_rows=50)
     cold = sum_runs(fields, "p", "log_offset", "k", "v", hot_rows=1 << 40)
     assert sorted(tuple(r) for r in hot.collect()) == sorted(tuple(r) for r in cold.collect())
 

@@ -26,16 +26,14 @@ def test_heavy_hitters_bounds(spark, sf001):
             assert cat in got
 
 
-def test_heavy_hitters_with_tiny_counters_still_over_estimate(spark):
-    rows = [("a",)] * 50 + [("b",)] * 30 + [(None,)] * 20 + [(f"x{i}",) for i in range(100)]
-    df = spark.createDataFrame(rows, "k string").repartition(4)
-    total = len(rows)
-    got = {r.k: r.estimate for r in heavy_hitters(df, "k", 3, counters=5).collect()}
-    exact = pd.Series([r[0] if r[0] is not None else "<null>" for r in rows]).value_counts().to_dict()
-    for k, est in got.items():
-        true = exact["<null>" if k is None else k]
-        assert true <= est <= true + total / 6
-    assert "a" in got
+def test_heavy_hitters_over_more_values_than_are_tracked(spark):
+    df = spark.range(60_000).selectExpr(
+        "case when id % 5 = 0 then 'often' when id % 7 = 0 then null else string(id) end as k").repartition(4)
+    exact = {r.k: r.n for r in df.groupBy("k").agg(F.count("*").alias("n")).where("n > 1").collect()}
+    got = {r.k: r.estimate for r in heavy_hitters(df, "k", 3).collect()}
+    assert {"often", None} <= set(got)
+    for k, estimate in got.items():
+        assert exact.get(k, 1) <= estimate <= exact.get(k, 1) + 60
 
 
 def test_approx_quantiles_rank_error(spark, sf001):
