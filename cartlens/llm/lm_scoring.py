@@ -22,7 +22,7 @@ from ..sources.tables import read_table
 from .context_tree import DEPTH, byte_probabilities, context_keys
 from .text import id_remainder, staged
 
-COMMON_WORDS = 1 << 17
+COMMON_WORDS = 1 << 16
 MODEL_BROADCAST_ROWS = 1 << 21
 # Stands for the end of a text among the words; no word has blanks.
 END = b"\n"
@@ -128,9 +128,8 @@ def score_texts(docs: DataFrame, depth: int = DEPTH, common_words: int = COMMON_
     scored = staged(words.withColumn("hash", hash_word("word")).join(score_words(words, model, depth, broadcast_rows), "hash")
                     .select("word", "hash", "n", (F.col("n") > 0).cast("long").alias("known"), base.alias("base"),
                             F.col("log10_p").alias("score")), "word-scores")
-    common = {bytes(r["word"]): (r["known"], r["base"], r["score"])
-              for r in scored.orderBy(F.desc("n"), "hash").limit(common_words).collect()}
-    shared = spark.sparkContext.broadcast(common)
+    top = scored.orderBy(F.desc("n"), "hash").limit(common_words).select("word", "known", "base", "score").toPandas()
+    shared = spark.sparkContext.broadcast(dict(zip(map(bytes, top["word"]), zip(top["known"], top["base"], top["score"]))))
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = shared.value

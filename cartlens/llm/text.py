@@ -1,11 +1,11 @@
-"""Shared text rules: what a word is, ASCII case folding, splits by doc_id, staged tables."""
+"""Shared text rules: what a word is, ASCII case folding, splits by doc_id, tables for joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import new_work_dir
+from ..sources.tables import staged
 
 # Blank characters that end a word: space, tab, newline, vertical tab, form feed, carriage return.
 BLANKS = " \t\n\x0b\f\r"
@@ -32,17 +32,6 @@ def id_remainder(doc_id: Column, divisor: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % divisor, F.lit(-1))
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a new folder in the shared work folder and return a scan of it.
-
-    Later steps then read finished files: nothing upstream is computed twice,
-    and a lost executor costs only the tasks it was running.
-    """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def join_side(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """A written table for a join with documents, broadcast if it has at most ``max_rows`` rows.
 
