@@ -79,7 +79,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     marked = mark_copies(docs, table, path)
     copies = marked.where(~F.col("doc_id").eqNullSafe(F.col("keep_id")) | (F.col("keep_rows") > 1))
     copies = staged(copies.select(F.col("doc_id").alias("__id"), F.col("digest").alias("__digest"),
-                                  F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("stays")).distinct(), "copies")
+                                  F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("stays")), "copies")
     gone = join_side(copies.drop("stays"))
     tagged = docs.withColumn("__text_digest", text_digest(F.col("text")))
     same = tagged["doc_id"].eqNullSafe(gone["__id"]) & (tagged["__text_digest"] == gone["__digest"])
