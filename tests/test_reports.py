@@ -1,4 +1,4 @@
-"""Count reports: reference fixtures, tie and null rules, and reference SQL at sf0.01."""
+"""Count reports: hand-worked tables, tie and null rules, and reference SQL at sf0.01."""
 
 from __future__ import annotations
 
@@ -51,9 +51,18 @@ def test_group_counts_by_hand_and_after_the_table_grew(spark, workdir):
 
 def test_price_stats_by_hand(spark):
     rows = [("p", "c", price, "", "") for price in (4.0, None, 1.0, 4.0)] + [("p", None, None, "", "")]
-    stats = {r.product_category: r.asDict() for r in reports.price_stats_per_category(
+    stats = {r.product_category: tuple(r)[1:] for r in reports.price_stats_per_category(
         spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert {1.0, 4.0, 3.0} <= set(stats["c"].values()) and None in stats
+    assert stats == {"c": (4, 3, 1.0, 4.0, 3.0, pytest.approx(3 ** 0.5)), None: (1, 0, None, None, None, None)}
+
+
+def test_landing_audit_by_hand(spark):
+    stamps = [("2025-03-06", "2025-03-06T23:59:59.999+03:00"), ("2025-03-06", "2025-03-06T23:59:59.999+03:00"),
+              ("2025-03-06", "2025-03-07T00:00:00.000+03:00"), ("2025-03-06", "06/03/2025 10:00:00"),
+              ("2025-03-06", None), (None, "2025-03-06T10:00:00.000+00:00"), (None, "")]
+    rows = [("p", "c", 1.0, tstmp, "", folder) for folder, tstmp in stamps]
+    found = reports.landing_audit(spark.createDataFrame(rows, SCHEMA + ", purchase_date string")).collect()
+    assert {tuple(r) for r in found} == {("2025-03-06", 5, 2, 1), (None, 2, 1, 1)}
 
 
 def test_k_per_category_not_per_partition(spark):
