@@ -18,6 +18,8 @@ from ..sources.tables import read_table
 from .text import join_side, staged
 
 INDEX_COLUMNS = "digest binary, keep_id bigint, group_size bigint, keep_rows bigint"
+MIN_BUCKETS = 64
+ROWS_PER_BUCKET = 1 << 22
 
 
 def text_digest(text: Column) -> Column:
@@ -25,13 +27,13 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256))
 
 
-def create_digest_index(spark: SparkSession, table: str, path: str, buckets: int = 64) -> None:
+def create_digest_index(spark: SparkSession, table: str, path: str, buckets: int = MIN_BUCKETS) -> None:
     """Create an empty index table at ``path``; choose ``buckets`` for its final size."""
     (spark.createDataFrame([], INDEX_COLUMNS).write.format("parquet").option("path", path)
      .bucketBy(buckets, "digest").sortBy("digest").saveAsTable(table))
 
 
-def add_to_index(batch: DataFrame, table: str, buckets: int = 64) -> None:
+def add_to_index(batch: DataFrame, table: str, buckets: int = MIN_BUCKETS) -> None:
     """Append the digests of ``batch`` (``doc_id, digest``) that the index lacks.
 
     Of equal texts in one batch the largest ``doc_id`` is recorded, with the
@@ -48,7 +50,7 @@ def add_to_index(batch: DataFrame, table: str, buckets: int = 64) -> None:
     fresh.write.insertInto(table)
 
 
-def mark_copies(docs: DataFrame, table: str, path: str, buckets: int = 64) -> DataFrame:
+def mark_copies(docs: DataFrame, table: str, path: str, buckets: int = MIN_BUCKETS) -> DataFrame:
     """Add a batch to the index and report ``doc_id, digest, keep_id, group_size, keep_rows``.
 
     ``keep_id`` is the document that stays for this text: one seen in an
@@ -62,10 +64,13 @@ def mark_copies(docs: DataFrame, table: str, path: str, buckets: int = 64) -> Da
     return batch.join(index, "digest")
 
 
-def _new_index(spark: SparkSession) -> tuple[str, str]:
+def _mark_in_new_index(docs: DataFrame) -> DataFrame:
+    """``mark_copies`` against an index made for this batch, with buckets that one task can sort."""
+    spark = docs.sparkSession
+    buckets = max(MIN_BUCKETS, -(-docs.select("doc_id").count() // ROWS_PER_BUCKET))
     table, path = f"text_digests_{uuid.uuid4().hex[:12]}", new_work_dir(spark, "digest-index")
-    create_digest_index(spark, table, path)
-    return table, path
+    create_digest_index(spark, table, path, buckets)
+    return mark_copies(docs, table, path, buckets)
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
@@ -74,9 +79,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     A row repeated with the same ``doc_id`` and text comes back once.  Columns
     are those of ``docs``; an empty table stays empty.
     """
-    spark = docs.sparkSession
-    table, path = _new_index(spark)
-    marked = mark_copies(docs, table, path)
+    marked = _mark_in_new_index(docs)
     copies = marked.where(~F.col("doc_id").eqNullSafe(F.col("keep_id")) | (F.col("keep_rows") > 1))
     copies = staged(copies.select(F.col("doc_id").alias("__id"), F.col("digest").alias("__digest"),
                                   F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("stays")), "copies")
@@ -95,8 +98,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the one that stays for its text and the number of equal texts."""
-    table, path = _new_index(spark)
-    marked = mark_copies(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), table, path)
+    marked = _mark_in_new_index(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
     return marked.select("doc_id", "keep_id", "group_size",
                          F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                          F.lower(F.hex("digest")).alias("text_sha256"))

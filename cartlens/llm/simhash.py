@@ -123,6 +123,21 @@ def _shared_points(values: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
+def _classes(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id, text_hash, fingerprint, component, component_id`` of every row; ``component`` names its class."""
+    marked = staged(docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                                fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
+    values = marked.groupBy(F.col("fingerprint").alias("value")).agg(F.min("doc_id").alias("first_id"))
+    values = staged(values, "distinct-fingerprints")
+    classes = connected_components(fingerprint_links(values.select("value"), max_bits))
+    labelled = values.join(classes, values["value"] == classes["node"], "left").withColumn(
+        "component", F.coalesce("component", "value"))
+    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    found = staged(labelled.join(smallest, "component").select(
+        F.col("value").alias("fingerprint"), "component", "component_id"), "fingerprint-classes")
+    return marked.join(found, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs``.
 
@@ -130,29 +145,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     linked, and ``component_id`` is the smallest ``doc_id`` reachable over
     links (null ids are passed over).  Null, empty and wordless texts have fingerprint 0.
     """
-    marked = staged(docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")),
-                    "fingerprints")
-    values = marked.groupBy(F.col("fingerprint").alias("value")).agg(F.min("doc_id").alias("first_id"))
-    values = staged(values, "distinct-fingerprints")
-    classes = connected_components(fingerprint_links(values.select("value"), max_bits))
-    labelled = values.join(classes, values["value"] == classes["node"], "left").withColumn(
-        "component", F.coalesce("component", "value"))
-    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    found = staged(labelled.join(smallest, "component").select(F.col("value").alias("fingerprint"), "component_id"),
-                   "fingerprint-classes")
-    return marked.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _classes(docs, shingle_words, max_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents with one, the smallest ``doc_id``, left of each near-duplicate class.
 
-    Columns are those of ``docs``.  Rows without a ``doc_id`` stay only in
-    classes where no row has one; an empty table stays empty.
+    Columns are those of ``docs``.  Where different texts share a ``doc_id``, each is
+    judged by itself.  A row without a ``doc_id`` stays only in a class where no row has one.
+    Rows equal in ``doc_id`` and text stay or go together; an empty table stays empty.
     """
-    classes = near_duplicates(docs, shingle_words, max_bits)
-    gone = classes.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__id"))
-    gone = join_side(staged(gone.distinct(), "near-copies"))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["__id"]), "left_anti")
+    classes = staged(_classes(docs, shingle_words, max_bits).select("doc_id", "text_hash", "component", "component_id"),
+                     "near-classes")
+    smallest = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    # Texts that share the smallest id of their class: one of them stays.
+    stays = classes.where(smallest).groupBy("component").agg(F.min("text_hash").alias("stays"))
+    other = classes.where(smallest).join(stays, "component").where(F.col("text_hash") != F.col("stays"))
+    gone = classes.where(~smallest).select("doc_id", "text_hash").unionByName(other.select("doc_id", "text_hash"))
+    gone = join_side(staged(gone.distinct().toDF("__id", "__hash"), "near-copies"))
+    same = docs["doc_id"].eqNullSafe(gone["__id"]) & (F.xxhash64(docs["text"]) == gone["__hash"])
+    return docs.join(gone, same, "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,3 +77,12 @@ def test_documents(docs, rows, odd_docs, no_docs):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns and kept.count() >= len(first)
     assert near_duplicates(no_docs).count() == 0 == drop_near_duplicates(no_docs).count()
+
+
+def test_texts_under_one_id_are_judged_apart(spark):
+    words = [f"w{i}" for i in range(40)]
+    first, second, third = " ".join(words), " ".join(reversed(words)), " ".join(words[::3])
+    rows = [(5, first), (5, second), (3, second + " "), (9, first.upper()), (9, third), (7, ""), (7, None), (8, " ")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in kept if r.doc_id != 7} == {(5, first), (3, second + " "), (9, third)}
+    assert len([r for r in kept if r.doc_id == 7]) == 1
