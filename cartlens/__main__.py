@@ -19,10 +19,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from cartlens.jobs import geo, logs, pipeline, reports, streams
+from cartlens.jobs import buyers, geo, logs, pipeline, reports, streams
 from cartlens.session import DEFAULT_CONF, work_root
 
-_MODULES = (reports, geo, logs, streams, pipeline)
+_MODULES = (reports, geo, buyers, logs, streams, pipeline)
 
 
 def available_jobs() -> dict[str, object]:
