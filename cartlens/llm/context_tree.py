@@ -1,4 +1,4 @@
-"""Context-tree weighting over the bytes of words, as Spark jobs over counted contexts.
+"""Context-tree weighting over the bytes of texts, as Spark jobs over counted contexts.
 
 A byte is eight binary decisions, each with its own tree of contexts: the
 last 0, 1, ... ``depth`` bytes before it.  Every context keeps a
@@ -51,7 +51,7 @@ def _decisions(counted: DataFrame) -> DataFrame:
 
 
 def byte_probabilities(counted: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """``key, log10_p`` for every row of ``key, n`` (see ``context_keys``).
+    """``key, n, log10_p`` for every row of ``key, n`` (see ``context_keys``).
 
     ``n`` is how often the training data has the byte after its context; keys
     that only other data has come with ``n`` 0 and are given their probability too.
@@ -85,4 +85,4 @@ def byte_probabilities(counted: DataFrame, depth: int = DEPTH) -> DataFrame:
         mixed = joined.select("node", (F.col("p_above") + F.col("left_above") * F.col("own") * one).alias("p"),
                               (F.col("left_above") * (1 - F.col("own"))).alias("left"))
     chosen = F.log10(F.when(F.col("bit") == 1, F.col("p")).otherwise(1 - F.col("p")))
-    return _decisions(counted.select("key")).join(mixed, "node").groupBy("key").agg(F.sum(chosen).alias("log10_p"))
+    return _decisions(counted).join(mixed, "node").groupBy("key", "n").agg(F.sum(chosen).alias("log10_p"))

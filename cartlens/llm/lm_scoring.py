@@ -1,16 +1,17 @@
 """Score texts by their probability under language models learnt from the corpus.
 
-Texts are folded to lower case (A-Z) and read as words followed by one end
-mark.  The model is a context-tree weighting over the bytes of each word, with the start of
-the word as the earliest context; a smoothed word-frequency model stands beside it
-for comparison.  Both give every distinct word one log probability, so words are scored
-once, and a text's score is the sum over its words.
+Texts are folded to lower case (A-Z) and read as words parted by one blank, followed by one
+end mark.  The model is a context-tree weighting over the bytes of this running text, so the
+words before a word bear on its probability; a smoothed word-frequency model stands beside it
+for comparison.  Every distinct context is given its probability once, and a text's score is
+the sum over its bytes.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -23,10 +24,12 @@ from .context_tree import DEPTH, byte_probabilities, context_keys
 from .text import id_remainder, staged
 
 COMMON_WORDS = 1 << 16
-MODEL_BROADCAST_ROWS = 1 << 21
+COMMON_CONTEXTS = 1 << 20
 # Stands for the end of a text among the words; no word has blanks.
 END = b"\n"
 _FLUSH = 1 << 20
+# Bytes of running text that are turned into context keys at a time.
+_SLICE = 1 << 22
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -64,80 +67,91 @@ def count_words(docs: DataFrame) -> DataFrame:
     return rows.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _keys(words: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Context keys of all bytes of the words, and how many each word has.
+def _sliced_keys(texts: Iterable[list[bytes]], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Context keys of all bytes of some texts, given as ``tokens``, and how many each text has.
 
-    A word is preceded by blanks and followed by one; the end mark is a byte of its own.
+    Every text is preceded by blanks, so no context reaches into another text.
     """
-    start = b" " * depth
-    spelled = [start + (word if word == END else word + b" ") for word in words]
-    lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
-    symbols = np.frombuffer(b"".join(spelled), dtype=np.uint8)
-    first = np.cumsum(lengths) - lengths
-    keys = context_keys(np.concatenate([np.full(depth, 32, np.uint8), symbols]), depth)
-    wanted = np.ones(len(symbols), dtype=bool)
-    wanted[(first[:, None] + np.arange(depth)).ravel()] = False
-    return keys[wanted], lengths - depth
-
-
-def spell_words(words: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """``key, n``: context keys of all bytes of ``word, n``, summed."""
-    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    start, spelled, size = b" " * depth, [], 0
+
+    def keys() -> tuple[np.ndarray, np.ndarray]:
+        lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        found = context_keys(np.frombuffer(b"".join([start, *spelled]), dtype=np.uint8), depth)
+        wanted = np.ones(len(found), dtype=bool)
+        wanted[((np.cumsum(lengths) - lengths)[:, None] + np.arange(depth)).ravel()] = False
+        return found[wanted], lengths - depth
+
+    for words in texts:
+        spelled.append(start + b" ".join(words))
+        size += len(spelled[-1])
+        if size > _SLICE:
+            yield keys()
+            spelled, size = [], 0
+    if spelled:
+        yield keys()
+
+
+def count_contexts(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """``key, n`` for the context key of every byte of ``text, training``; ``n`` counts training texts only."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, sums = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
         for batch in batches:
-            keys, lengths = _keys(batch["word"].tolist(), depth)
-            known, place = np.unique(keys, return_inverse=True)
-            sums = np.bincount(place, np.repeat(batch["n"].to_numpy(dtype=float), lengths), len(known))
-            yield pd.DataFrame({"key": known, "n": np.rint(sums).astype(np.int64)})
-    return words.mapInPandas(spell, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+            training = batch["training"].to_numpy().astype(bool)
+            for part, weight in ((batch["text"][training], 1), (batch["text"][~training], 0)):
+                for keys, _ in _sliced_keys(map(tokens, part), depth):
+                    keys, n = np.unique(keys, return_counts=True)
+                    known, place = np.unique(np.concatenate([known, keys]), return_inverse=True)
+                    sums = np.bincount(place, np.concatenate([sums, n * weight]), len(known)).astype(np.int64)
+                    if len(known) > _FLUSH:
+                        yield pd.DataFrame({"key": known, "n": sums})
+                        known, sums = known[:0], sums[:0]
+        if len(known):
+            yield pd.DataFrame({"key": known, "n": sums})
 
+    rows = docs.select(F.col("text").cast("binary").alias("text"), "training")
+    return rows.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
-def score_words(words: DataFrame, model: DataFrame, depth: int = DEPTH,
-                broadcast_rows: int = MODEL_BROADCAST_ROWS) -> DataFrame:
-    """``hash, log10_p`` of every ``word``: the sum over its bytes.
 
-    A model of up to ``broadcast_rows`` rows of two numbers is sent to all tasks; a
-    larger one is joined by shuffling.
-    """
-    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keys, lengths = _keys(batch["word"].tolist(), depth)
-            hashes = np.fromiter(map(word_hash, batch["word"]), np.int64, len(batch))
-            yield pd.DataFrame({"hash": np.repeat(hashes, lengths), "key": keys})
-    small = model.count() <= broadcast_rows
-    positions = words.select("word").mapInPandas(spell, "hash long, key long")
-    return (positions.join(F.broadcast(model) if small else model, "key")
-            .groupBy("hash").agg(F.sum("log10_p").alias("log10_p")))
+def _most_frequent(model: DataFrame, most: int) -> DataFrame:
+    """The rows of the highest ``n``, at most ``most``, cut off at a power of two."""
+    digits = F.length(F.bin("n"))
+    sizes = sorted(model.groupBy(digits.alias("digits")).count().collect(), reverse=True)
+    fitting = [r[0] for r, total in zip(sizes, accumulate(r[1] for r in sizes)) if total <= most]
+    return model.where(digits >= min(fitting)) if fitting else model.limit(0)
 
 
 def score_texts(docs: DataFrame, depth: int = DEPTH, common_words: int = COMMON_WORDS,
-                broadcast_rows: int = MODEL_BROADCAST_ROWS) -> DataFrame:
+                common_contexts: int = COMMON_CONTEXTS) -> DataFrame:
     """Scores of every row of ``doc_id, text, training``.
 
     Returns ``doc_id, training, n_tokens, n_known, train_tokens, base_score, score``.
     ``base_score`` and ``score`` are log10 probabilities of the text under word
     frequencies and under the byte model; both learn from rows marked ``training``.  Null texts count as empty
-    and still have an end mark.  The ``common_words`` most frequent words are scored
-    where the text is read, all others by a join.
+    and still have an end mark.  The most frequent words and contexts, up to ``common_words`` and
+    ``common_contexts``, are scored where the text is read, all others by a join.
     """
     spark = docs.sparkSession
     words = staged(count_words(docs), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    model = staged(byte_probabilities(staged(spell_words(words, depth), "spelling"), depth), "byte-model")
+    model = staged(byte_probabilities(staged(count_contexts(docs, depth), "contexts"), depth), "byte-model")
     hash_word = F.pandas_udf(lambda w: pd.Series([word_hash(x) for x in w], dtype="int64"), "long")
     base = F.log10((F.col("n") + 0.5) / (total + 0.5 * (distinct + 1)))
-    scored = staged(words.withColumn("hash", hash_word("word")).join(score_words(words, model, depth, broadcast_rows), "hash")
-                    .select("word", "hash", "n", (F.col("n") > 0).cast("long").alias("known"), base.alias("base"),
-                            F.col("log10_p").alias("score")), "word-scores")
-    top = scored.orderBy(F.desc("n"), "hash").limit(common_words).select("word", "known", "base", "score").toPandas()
-    shared = spark.sparkContext.broadcast(dict(zip(map(bytes, top["word"]), zip(top["known"], top["base"], top["score"]))))
+    scored = staged(words.select("word", hash_word("word").alias("hash"), "n", (F.col("n") > 0).cast("long").alias("known"),
+                                 base.alias("base")), "word-scores")
+    top = scored.orderBy(F.desc("n"), "hash").limit(common_words).select("word", "known", "base").toPandas()
+    common = _most_frequent(model, common_contexts).select("key", "log10_p").toPandas()
+    shared = spark.sparkContext.broadcast((dict(zip(map(bytes, top["word"]), zip(top["known"], top["base"]))),
+                                           common["key"].to_numpy(np.int64), common["log10_p"].to_numpy(float)))
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = shared.value
+        table, contexts, log10_p = shared.value
+        contexts = pd.Index(contexts)
+        log10_p = np.append(log10_p, 0.0)  # taken for contexts that are not found, at place -1
         for batch in batches:
             sums, rare = [], []
             for text in batch["text"]:
                 found = tokens(text)
-                known, base_sum, score_sum, others = 0, 0.0, 0.0, []
+                known, base_sum, others = 0, 0.0, []
                 for word, n in Counter(found).items():
                     values = table.get(word)
                     if values is None:
@@ -145,20 +159,35 @@ def score_texts(docs: DataFrame, depth: int = DEPTH, common_words: int = COMMON_
                     else:
                         known += n * values[0]
                         base_sum += n * values[1]
-                        score_sum += n * values[2]
-                sums.append((len(found), known, base_sum, score_sum))
+                sums.append((len(found), known, base_sum))
                 rare.append(others)
-            out = pd.DataFrame(sums, columns=["n_tokens", "known", "base", "score"])
-            yield batch[["row", "doc_id", "training"]].assign(**out, rare=rare)
+            scores, rare_keys, rare_times = [], [], []
+            for keys, lengths in _sliced_keys(map(tokens, batch["text"]), depth):
+                place = contexts.get_indexer(keys)
+                ends = np.cumsum(lengths)
+                scores.append(np.add.reduceat(log10_p[place], ends - lengths))
+                missing = np.flatnonzero(place < 0)
+                for part in np.split(keys[missing], np.searchsorted(missing, ends[:-1])):
+                    found_keys, times = np.unique(part, return_counts=True)
+                    rare_keys.append(found_keys)
+                    rare_times.append(times)
+            out = pd.DataFrame(sums, columns=["n_tokens", "known", "base"])
+            yield batch[["row", "doc_id", "training"]].assign(
+                **out, score=np.concatenate([*scores, np.empty(0)]), rare=rare, rare_keys=rare_keys, rare_times=rare_times)
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary").alias("text"),
                        "training")
     partial = staged(rows.mapInPandas(
         add_up, "row long, doc_id long, training boolean, n_tokens long, known long, base double, score double, "
-                "rare array<struct<hash: long, times: long>>"), "text-sums")
-    rare = partial.select("row", F.inline("rare")).join(scored.select("hash", "known", "base", "score"), "hash")
-    rare = rare.select("row", *[(F.col(c) * F.col("times")).alias(c) for c in ("known", "base", "score")])
-    sums = (partial.select("row", "known", "base", "score").unionByName(rare).groupBy("row")
+                "rare array<struct<hash: long, times: long>>, rare_keys array<long>, rare_times array<long>"), "text-sums")
+    # Merge joins: words and contexts grow with the corpus, so they are not gathered for a broadcast.
+    rare = partial.select("row", F.inline("rare")).join(scored.select("hash", "known", "base").hint("merge"), "hash")
+    rare = rare.select("row", *[(F.col(c) * F.col("times")).alias(c) for c in ("known", "base")], F.lit(0.0).alias("score"))
+    spelt = partial.select("row", F.inline(F.arrays_zip("rare_keys", "rare_times")).alias("key", "times"))
+    spelt = spelt.join(model.select("key", "log10_p").hint("merge"), "key")
+    spelt = spelt.select("row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"),
+                         (F.col("log10_p") * F.col("times")).alias("score"))
+    sums = (partial.select("row", "known", "base", "score").unionByName(rare).unionByName(spelt).groupBy("row")
             .agg(F.sum("known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("score").alias("score")))
     return partial.select("row", "doc_id", "training", "n_tokens").join(sums, "row").select(
         "doc_id", "training", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
