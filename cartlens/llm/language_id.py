@@ -23,7 +23,6 @@ from .text import id_remainder
 
 DIMENSIONS = 512
 LETTERS = 1 << 10
-MAX_TRAINING = 20_000
 UNDETERMINED = "und"
 _BLOCK = 256
 
@@ -87,15 +86,12 @@ class LanguageModel:
         return np.where(known, names, UNDETERMINED), np.where(known, np.clip(cosines.max(axis=1), 0, 1), 0.0)
 
 
-def fit_languages(docs: DataFrame, max_rows: int = MAX_TRAINING) -> LanguageModel:
-    """Bundle prototypes from about ``max_rows`` rows of ``doc_id, text, lang``.
+def fit_languages(docs: DataFrame) -> LanguageModel:
+    """Bundle prototypes from all rows of ``text, lang``, so the rarest language has one too.
 
-    The sample is drawn by a hash of ``doc_id``; rows without language are
-    passed over.  Tasks return one sum per language and batch, never texts.
+    Rows without language are passed over.  Tasks return one sum per language, never texts.
     """
     docs = docs.where(F.col("lang").isNotNull())
-    share = min(1.0, max_rows / max(docs.select("lang").count(), 1))
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
@@ -106,7 +102,7 @@ def fit_languages(docs: DataFrame, max_rows: int = MAX_TRAINING) -> LanguageMode
         if sums:
             yield pd.DataFrame({"lang": list(sums), "total": [v.tolist() for v in sums.values()]})
 
-    parts = drawn.select("text", "lang").mapInPandas(bundle, "lang string, total array<double>").toPandas()
+    parts = docs.select("text", "lang").mapInPandas(bundle, "lang string, total array<double>").toPandas()
     languages = sorted(parts["lang"].unique())
     totals = np.array([np.sum(parts.loc[parts["lang"] == lang, "total"].tolist(), axis=0) for lang in languages])
     totals = totals.reshape(len(languages), DIMENSIONS)

@@ -31,3 +31,9 @@ def test_odd_rows(odd_docs, no_docs):
             assert (r.f.lang_pred == "und") == (not letters or not fitted.languages)
             assert 0 <= r.f.score <= 1
     assert no_docs.select(L.detect_language(F.col("text"), model)).count() == 0
+
+
+def test_rare_languages_are_learnt_beside_a_common_one(spark):
+    made = spark.range(60_000).selectExpr(
+        "id as doc_id", "'the sea' as text", "if(id % 1500 = 7, concat('rare', id), 'en') as lang")
+    assert len(L.fit_languages(made).languages) == 41
