@@ -18,7 +18,8 @@ from ..sources.tables import read_table
 
 CAPACITY = 32_768
 PIECES_PER_BATCH = 2_048
-# A source may fill this many times its share of a sequence's usual number of pieces.
+# A source may fill this many times its share of a sequence's usual number of pieces,
+# but no more than half of them, or its own share if that is larger.
 SOURCE_SLACK = 4
 
 
@@ -53,12 +54,17 @@ def best_fit(sizes: np.ndarray, sources: np.ndarray, clusters: np.ndarray, capac
 
 
 def source_places(sources: np.ndarray, sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """Codes of (source, place): a common source has more places, so more of it fits a sequence."""
+    """Codes of (source, place): a common source has more places, so more of it fits a sequence.
+
+    A source that has the batch to itself has nothing to be mixed with and keeps all its places.
+    """
     names, codes, counts = np.unique(sources, return_inverse=True, return_counts=True)
     usual = capacity / max(float(sizes.mean()), 1.0)
-    places = np.maximum(1, np.ceil(SOURCE_SLACK * usual * counts / len(sources))).astype(np.int64)
+    share = counts / max(len(sources), 1)
+    most = np.maximum(share, 0.5) if len(names) > 1 else SOURCE_SLACK
+    places = np.maximum(1, np.ceil(usual * np.minimum(SOURCE_SLACK * share, most))).astype(np.int64)
     first = np.concatenate([[0], np.cumsum(places)[:-1]])
-    order = np.argsort(codes, kind="stable")
+    order = np.lexsort((-sizes, codes))  # pieces of like size, packed one after another, get different places
     rank = np.empty(len(codes), dtype=np.int64)
     rank[order] = np.arange(len(codes)) - np.repeat(np.cumsum(counts) - counts, counts)
     return first[codes] + rank % places[codes]

@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cartlens.llm.packing import best_fit, pack_documents
+from cartlens.llm.packing import best_fit, pack_documents, source_places
 
 
 @given(st.lists(st.tuples(st.integers(1, 20), st.integers(0, 4), st.integers(0, 6)), min_size=1, max_size=60))
@@ -49,3 +49,9 @@ def test_documents_are_packed_whole(docs, odd_docs, no_docs):
     check(found, docs.collect(), 3_000)
     check(pack_documents(odd_docs, capacity=3_000).collect(), odd_docs.collect(), 3_000)
     assert pack_documents(no_docs).count() == 0
+
+
+def test_a_common_source_leaves_room_for_others():
+    sources, sizes = np.array([0] * 40 + list(range(1, 61))), np.full(100, 10)
+    bins, _ = best_fit(sizes, source_places(sources, sizes, 100), np.arange(100), 100)
+    assert np.bincount(bins[:40]).max() == 5
