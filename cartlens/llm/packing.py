@@ -77,7 +77,7 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, pieces_per_batch:
     ``start`` to ``start + length`` of the text lie at ``position`` of a
     sequence of ``capacity`` characters, each piece followed by one end mark.
     Null and empty texts are a piece of length 0.  Documents are dealt by
-    hash into batches of about ``pieces_per_batch``, each packed by one task.
+    hash into batches of about ``pieces_per_batch`` pieces, each packed by one task.
     """
     cells = capacity - 1
     length = F.coalesce(F.char_length("text"), F.lit(0)).cast("long")
@@ -87,7 +87,8 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, pieces_per_batch:
         F.lit(0), F.greatest(F.ceil(F.col("chars") / cells) - 1, F.lit(0)).cast("int"))))
     pieces = (pieces.withColumn("start", F.col("piece").cast("long") * cells)
               .withColumn("length", F.least(F.col("chars") - F.col("start"), F.lit(cells).cast("long"))).drop("chars"))
-    batches = max(1, -(-docs.select("source").count() // pieces_per_batch))
+    total = docs.agg(F.sum(F.greatest(F.ceil(length / cells), F.lit(1)))).first()[0] or 0
+    batches = max(1, -(-total // pieces_per_batch))
     dealt = pieces.withColumn("batch", F.pmod(F.xxhash64("doc_id", "piece", "cluster"), F.lit(batches)))
 
     def pack(batch: pd.DataFrame) -> pd.DataFrame:

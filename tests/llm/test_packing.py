@@ -55,3 +55,9 @@ def test_a_common_source_leaves_room_for_others():
     sources, sizes = np.array([0] * 40 + list(range(1, 61))), np.full(100, 10)
     bins, _ = best_fit(sizes, source_places(sources, sizes, 100), np.arange(100), 100)
     assert np.bincount(bins[:40]).max() == 5
+
+
+def test_long_texts_are_dealt_into_more_batches(spark):
+    made = spark.range(10).selectExpr("id as doc_id", "'s' as source", "repeat(string(id), 100000) as text")
+    found = pack_documents(made, capacity=1_001, pieces_per_batch=50).collect()
+    assert len(found) == 1_000 and len({r.sequence >> 32 for r in found}) == 20
