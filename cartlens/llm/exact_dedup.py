@@ -73,16 +73,25 @@ def _mark_in_new_index(docs: DataFrame) -> DataFrame:
     return mark_copies(docs, table, path, buckets)
 
 
-def drop_copies(docs: DataFrame) -> DataFrame:
+def drop_copies(docs: DataFrame, table: str | None = None, path: str | None = None,
+                buckets: int = MIN_BUCKETS) -> DataFrame:
     """The documents without exact copies: of equal texts the largest ``doc_id`` stays.
 
+    With an index ``table`` at ``path`` (see ``create_digest_index``), texts that it holds from
+    earlier batches are copies too, unless they come again under the ``doc_id`` that stayed
+    then; what is new is added to it.  Without one, ``docs`` are only held against each other.
     A row repeated with the same ``doc_id`` and text comes back once.  Columns
     are those of ``docs``; an empty table stays empty.
     """
-    marked = _mark_in_new_index(docs)
-    copies = marked.where(~F.col("doc_id").eqNullSafe(F.col("keep_id")) | (F.col("keep_rows") > 1))
-    copies = staged(copies.select(F.col("doc_id").alias("__id"), F.col("digest").alias("__digest"),
-                                  F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("stays")), "copies")
+    if (table is None) != (path is None):
+        raise ValueError("an index needs both its table and its path")
+    marked = _mark_in_new_index(docs) if table is None else mark_copies(docs, table, path, buckets)
+    stays = F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    # Counted in this batch: the index has the number of rows of the batch that brought the text.
+    repeated = marked.where(stays).groupBy("doc_id", "digest").count().where("count > 1")
+    copies = (marked.where(~stays).select("doc_id", "digest", F.lit(False).alias("stays"))
+              .unionByName(repeated.select("doc_id", "digest", F.lit(True).alias("stays"))))
+    copies = staged(copies.select(F.col("doc_id").alias("__id"), F.col("digest").alias("__digest"), "stays"), "copies")
     gone = join_side(copies.drop("stays"))
     tagged = docs.withColumn("__text_digest", text_digest(F.col("text")))
     same = tagged["doc_id"].eqNullSafe(gone["__id"]) & (tagged["__text_digest"] == gone["__digest"])

@@ -55,3 +55,11 @@ def test_kept_documents(docs, rows, odd_docs, no_docs):
     texts = [r.text or "" for r in kept.collect()]
     assert sorted(texts) == sorted(groups(odd_docs.collect()))
     assert drop_copies(no_docs).count() == 0
+
+
+def test_later_documents_are_dropped_when_the_index_has_their_text(spark):
+    path = new_index(spark, "digests_dropping")
+    keep = lambda rows: sorted(tuple(r) for r in drop_copies(
+        spark.createDataFrame(rows, "doc_id long, text string"), "digests_dropping", path, 4).collect())
+    assert keep([(1, "a"), (2, "a"), (3, "b")]) == [(2, "a"), (3, "b")]
+    assert keep([(9, "a"), (3, "b"), (3, "b"), (10, "c")]) == [(3, "b"), (10, "c")]
