@@ -82,7 +82,8 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, pieces_per_batch:
     cells = capacity - 1
     length = F.coalesce(F.char_length("text"), F.lit(0)).cast("long")
     pieces = docs.select(
-        "doc_id", F.xxhash64("source").alias("source"), F.xxhash64("text").alias("cluster"), length.alias("chars"))
+        "doc_id", F.xxhash64("source").alias("source"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("cluster"), length.alias("chars"))
     pieces = pieces.withColumn("piece", F.explode(F.sequence(
         F.lit(0), F.greatest(F.ceil(F.col("chars") / cells) - 1, F.lit(0)).cast("int"))))
     pieces = (pieces.withColumn("start", F.col("piece").cast("long") * cells)
