@@ -138,8 +138,8 @@ def score_texts(docs: DataFrame, depth: int = DEPTH, common_words: int = COMMON_
     base = F.log10((F.col("n") + 0.5) / (total + 0.5 * (distinct + 1)))
     scored = staged(words.select("word", hash_word("word").alias("hash"), "n", (F.col("n") > 0).cast("long").alias("known"),
                                  base.alias("base")), "word-scores")
-    top = scored.orderBy(F.desc("n"), "hash").limit(common_words).select("word", "known", "base").toPandas()
-    common = _most_frequent(model, common_contexts).select("key", "log10_p").toPandas()
+    top = scored.orderBy(F.desc("n"), "hash").limit(common_words).select("word", "known", "base").toArrow().to_pandas()
+    common = _most_frequent(model, common_contexts).select("key", "log10_p").toArrow().to_pandas()
     shared = spark.sparkContext.broadcast((dict(zip(map(bytes, top["word"]), zip(top["known"], top["base"]))),
                                            common["key"].to_numpy(np.int64), common["log10_p"].to_numpy(float)))
 
