@@ -10,7 +10,7 @@ the sum over its bytes.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -27,9 +27,9 @@ COMMON_WORDS = 1 << 16
 COMMON_CONTEXTS = 1 << 20
 # Stands for the end of a text among the words; no word has blanks.
 END = b"\n"
-_FLUSH = 1 << 20
-# Bytes of running text that are turned into context keys at a time.
-_SLICE = 1 << 22
+_FLUSH = 1 << 19
+# Bytes of text that a task works on at a time.
+_SLICE = 1 << 20
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -67,46 +67,50 @@ def count_words(docs: DataFrame) -> DataFrame:
     return rows.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _sliced_keys(texts: Iterable[list[bytes]], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Context keys of all bytes of some texts, given as ``tokens``, and how many each text has.
+def _parts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows in parts with about ``_SLICE`` bytes of ``text``, so a task's memory does not follow the batch size."""
+    for batch in batches:
+        ends = np.cumsum([len(t or b"") for t in batch["text"]], dtype=np.int64)
+        yield from (part for _, part in batch.groupby(ends // _SLICE))
+
+
+def _keys_of(texts: Sequence[bytes | None], depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Context keys of all bytes of some texts' ``tokens``, and how many each text has.
 
     Every text is preceded by blanks, so no context reaches into another text.
     """
-    start, spelled, size = b" " * depth, [], 0
+    start = b" " * depth
+    spelled = [start + b" ".join(tokens(t)) for t in texts]
+    lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
+    found = context_keys(np.frombuffer(b"".join([start, *spelled]), dtype=np.uint8), depth)
+    wanted = np.ones(len(found), dtype=bool)
+    wanted[((np.cumsum(lengths) - lengths)[:, None] + np.arange(depth)).ravel()] = False
+    return found[wanted], lengths - depth
 
-    def keys() -> tuple[np.ndarray, np.ndarray]:
-        lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
-        found = context_keys(np.frombuffer(b"".join([start, *spelled]), dtype=np.uint8), depth)
-        wanted = np.ones(len(found), dtype=bool)
-        wanted[((np.cumsum(lengths) - lengths)[:, None] + np.arange(depth)).ravel()] = False
-        return found[wanted], lengths - depth
 
-    for words in texts:
-        spelled.append(start + b" ".join(words))
-        size += len(spelled[-1])
-        if size > _SLICE:
-            yield keys()
-            spelled, size = [], 0
-    if spelled:
-        yield keys()
+def _summed(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of several arrays with their times added up."""
+    known, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return known, np.bincount(place, np.concatenate(times), len(known)).astype(np.int64)
 
 
 def count_contexts(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     """``key, n`` for the context key of every byte of ``text, training``; ``n`` counts training texts only."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, sums = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-        for batch in batches:
-            training = batch["training"].to_numpy().astype(bool)
-            for part, weight in ((batch["text"][training], 1), (batch["text"][~training], 0)):
-                for keys, _ in _sliced_keys(map(tokens, part), depth):
-                    keys, n = np.unique(keys, return_counts=True)
-                    known, place = np.unique(np.concatenate([known, keys]), return_inverse=True)
-                    sums = np.bincount(place, np.concatenate([sums, n * weight]), len(known)).astype(np.int64)
-                    if len(known) > _FLUSH:
-                        yield pd.DataFrame({"key": known, "n": sums})
-                        known, sums = known[:0], sums[:0]
-        if len(known):
-            yield pd.DataFrame({"key": known, "n": sums})
+        found, times = [], []
+        for part in _parts(batches):
+            for training, rows in part.groupby("training"):
+                keys, n = np.unique(_keys_of(rows["text"], depth)[0], return_counts=True)
+                found.append(keys)
+                times.append(n * int(training))
+            if sum(map(len, found)) > _FLUSH:
+                known, sums = _summed(found, times)
+                found, times = [known], [sums]
+                if len(known) > _FLUSH // 2:
+                    yield pd.DataFrame({"key": known, "n": sums})
+                    found, times = [], []
+        if found:
+            yield pd.DataFrame(dict(zip(("key", "n"), _summed(found, times))))
 
     rows = docs.select(F.col("text").cast("binary").alias("text"), "training")
     return rows.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
@@ -131,6 +135,7 @@ def score_texts(docs: DataFrame, depth: int = DEPTH, common_words: int = COMMON_
     ``common_contexts``, are scored where the text is read, all others by a join.
     """
     spark = docs.sparkSession
+    docs = docs.withColumn("training", F.coalesce("training", F.lit(False)))
     words = staged(count_words(docs), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     model = staged(byte_probabilities(staged(count_contexts(docs, depth), "contexts"), depth), "byte-model")
@@ -147,43 +152,41 @@ def score_texts(docs: DataFrame, depth: int = DEPTH, common_words: int = COMMON_
         table, contexts, log10_p = shared.value
         contexts = pd.Index(contexts)
         log10_p = np.append(log10_p, 0.0)  # taken for contexts that are not found, at place -1
-        for batch in batches:
-            sums, rare = [], []
-            for text in batch["text"]:
+        for part in _parts(batches):
+            sums, words_left, word_times = [], [], []
+            for text in part["text"]:
                 found = tokens(text)
-                known, base_sum, others = 0, 0.0, []
+                known, base_sum, others = 0, 0.0, {}
                 for word, n in Counter(found).items():
                     values = table.get(word)
                     if values is None:
-                        others.append({"hash": word_hash(word), "times": n})
+                        others[word_hash(word)] = n
                     else:
                         known += n * values[0]
                         base_sum += n * values[1]
                 sums.append((len(found), known, base_sum))
-                rare.append(others)
-            scores, rare_keys, rare_times = [], [], []
-            for keys, lengths in _sliced_keys(map(tokens, batch["text"]), depth):
-                place = contexts.get_indexer(keys)
-                ends = np.cumsum(lengths)
-                scores.append(np.add.reduceat(log10_p[place], ends - lengths))
-                missing = np.flatnonzero(place < 0)
-                for part in np.split(keys[missing], np.searchsorted(missing, ends[:-1])):
-                    found_keys, times = np.unique(part, return_counts=True)
-                    rare_keys.append(found_keys)
-                    rare_times.append(times)
-            out = pd.DataFrame(sums, columns=["n_tokens", "known", "base"])
-            yield batch[["row", "doc_id", "training"]].assign(
-                **out, score=np.concatenate([*scores, np.empty(0)]), rare=rare, rare_keys=rare_keys, rare_times=rare_times)
+                words_left.append(np.fromiter(others, np.int64, len(others)))
+                word_times.append(np.fromiter(others.values(), np.int64, len(others)))
+            keys, lengths = _keys_of(part["text"], depth)
+            place = contexts.get_indexer(keys)
+            ends = np.cumsum(lengths)
+            missing = np.flatnonzero(place < 0)
+            contexts_left = [np.unique(k, return_counts=True) for k in np.split(keys[missing], np.searchsorted(missing, ends[:-1]))]
+            yield pd.DataFrame(sums, columns=["n_tokens", "known", "base"], index=part.index).assign(
+                row=part["row"], doc_id=part["doc_id"], training=part["training"],
+                score=np.add.reduceat(log10_p[place], ends - lengths), words=words_left, word_times=word_times,
+                keys=[k for k, _ in contexts_left], key_times=[n for _, n in contexts_left])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary").alias("text"),
                        "training")
     partial = staged(rows.mapInPandas(
         add_up, "row long, doc_id long, training boolean, n_tokens long, known long, base double, score double, "
-                "rare array<struct<hash: long, times: long>>, rare_keys array<long>, rare_times array<long>"), "text-sums")
+                "words array<long>, word_times array<long>, keys array<long>, key_times array<long>"), "text-sums")
     # Merge joins: words and contexts grow with the corpus, so they are not gathered for a broadcast.
-    rare = partial.select("row", F.inline("rare")).join(scored.select("hash", "known", "base").hint("merge"), "hash")
+    rare = partial.select("row", F.inline(F.arrays_zip("words", "word_times")).alias("hash", "times")).join(
+        scored.select("hash", "known", "base").hint("merge"), "hash")
     rare = rare.select("row", *[(F.col(c) * F.col("times")).alias(c) for c in ("known", "base")], F.lit(0.0).alias("score"))
-    spelt = partial.select("row", F.inline(F.arrays_zip("rare_keys", "rare_times")).alias("key", "times"))
+    spelt = partial.select("row", F.inline(F.arrays_zip("keys", "key_times")).alias("key", "times"))
     spelt = spelt.join(model.select("key", "log10_p").hint("merge"), "key")
     spelt = spelt.select("row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"),
                          (F.col("log10_p") * F.col("times")).alias("score"))
