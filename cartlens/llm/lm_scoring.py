@@ -10,7 +10,7 @@ the sum over its bytes.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -21,15 +21,13 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .context_tree import DEPTH, byte_probabilities, context_keys
-from .text import id_remainder, staged
+from .text import id_remainder, staged, text_parts
 
 COMMON_WORDS = 1 << 16
 COMMON_CONTEXTS = 1 << 20
 # Stands for the end of a text among the words; no word has blanks.
 END = b"\n"
 _FLUSH = 1 << 19
-# Bytes of text that a task works on at a time.
-_SLICE = 1 << 20
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -67,13 +65,6 @@ def count_words(docs: DataFrame) -> DataFrame:
     return rows.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _parts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The rows in parts with about ``_SLICE`` bytes of ``text``, so a task's memory does not follow the batch size."""
-    for batch in batches:
-        ends = np.cumsum([len(t or b"") for t in batch["text"]], dtype=np.int64)
-        yield from (part for _, part in batch.groupby(ends // _SLICE))
-
-
 def _keys_of(texts: Sequence[bytes | None], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Context keys of all bytes of some texts' ``tokens``, and how many each text has.
 
@@ -98,7 +89,7 @@ def count_contexts(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     """``key, n`` for the context key of every byte of ``text, training``; ``n`` counts training texts only."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, times = [], []
-        for part in _parts(batches):
+        for part in text_parts(batches):
             for training, rows in part.groupby("training"):
                 keys, n = np.unique(_keys_of(rows["text"], depth)[0], return_counts=True)
                 found.append(keys)
@@ -152,7 +143,7 @@ def score_texts(docs: DataFrame, depth: int = DEPTH, common_words: int = COMMON_
         table, contexts, log10_p = shared.value
         contexts = pd.Index(contexts)
         log10_p = np.append(log10_p, 0.0)  # taken for contexts that are not found, at place -1
-        for part in _parts(batches):
+        for part in text_parts(batches):
             sums, words_left, word_times = [], [], []
             for text in part["text"]:
                 found = tokens(text)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +43,13 @@ def join_side(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     joined by shuffling both sides.
     """
     return F.broadcast(table) if table.count() <= max_rows else table
+
+
+def text_parts(batches: Iterable[pd.DataFrame], size: int = 1 << 20) -> Iterator[pd.DataFrame]:
+    """The rows of some batches in parts with about ``size`` bytes or characters of ``text``.
+
+    A task's memory then follows its longest text, not the number of rows in a batch.
+    """
+    for batch in batches:
+        ends = np.cumsum([len(t or "") for t in batch["text"]], dtype=np.int64)
+        yield from (part for _, part in batch.groupby(ends // size))
