@@ -124,8 +124,10 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     fixed = F.filter("found", lambda s: s["kind"] != "entropy")
     return found.select(
-        "doc_id", *[F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-                    for kind in KINDS[:3]],
+        "doc_id", *map(number, KINDS[:3]),
         F.sha2(joined(fixed).cast("binary"), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))

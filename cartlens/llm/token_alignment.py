@@ -18,6 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -51,6 +52,15 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _flat(ids: list[list[int]]) -> np.ndarray:
+    return np.array(list(chain.from_iterable(ids)), dtype=np.int64)
+
+
+def _sums(values: np.ndarray, lists: list[list[int]]) -> np.ndarray:
+    """Sums of the values that belong to each of some lists laid end to end."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[np.cumsum([0, *map(len, lists)])])
+
+
 class TokenizerPair:
     """Both tokenizers, with the bytes of every id."""
 
@@ -75,11 +85,17 @@ class TokenizerPair:
         """The text in parts that both tokenizers encode independently; one blank is left out between parts."""
         return _BETWEEN_WORDS.split(text) if self.by_word else [text]
 
-    def encode(self, word: str) -> tuple[list[int], list[int]] | None:
-        """Ids of A and B for a blank and the word; None where either loses a byte of it."""
-        a, b, whole = self.a.encode_ordinary(" " + word), self.b.encode(word), b" " + word.encode()
-        same = b"".join(map(self.a_bytes.__getitem__, a)) == whole == b"".join(map(self.b_bytes.__getitem__, b))
-        return (a, b) if same else None
+    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
+        """Ids of A and of B for every word with a blank before it, and whether both give back all its bytes."""
+        spaced = [" " + w for w in words]
+        a, b = [self.a.encode_ordinary(w) for w in spaced], self.b.encode(words, num_threads=1)
+        bytes_of = ((a, self.a_bytes), (b, self.b_bytes))
+        if all([b"".join([table[i] for i in chain.from_iterable(ids)]) == "".join(spaced).encode() for ids, table in bytes_of]):
+            sizes = np.array([len(w.encode()) for w in spaced])
+            whole = [_sums(t[_flat(ids)], ids) == sizes for ids, t in ((a, self.a_sizes), (b, self.b_sizes))]
+            return a, b, whole[0] & whole[1]
+        return a, b, np.array([all(b"".join([table[i] for i in ids[k]]) == w.encode() for ids, table in bytes_of)
+                               for k, w in enumerate(spaced)], dtype=bool)
 
 
 @cache
@@ -119,12 +135,11 @@ class AlignedWords:
     """
 
     def __init__(self, words: list[str], tokenizers: TokenizerPair):
-        coded = [tokenizers.encode(w) for w in words]
-        self.whole = np.array([c is not None for c in coded], dtype=bool)
-        coded = [c or ((), ()) for c in coded]
-        self.n_a, self.n_b = (np.array([len(c[i]) for c in coded], dtype=np.int64) for i in (0, 1))
-        self.a, self.b = (np.fromiter((x for c in coded for x in c[i]), np.int64, int(n.sum()))
-                          for i, n in ((0, self.n_a), (1, self.n_b)))
+        *sides, self.whole = tokenizers.encode(words)
+        if not self.whole.all():
+            sides = [[i if kept else [] for i, kept in zip(ids, self.whole)] for ids in sides]
+        self.n_a, self.n_b = (np.array([len(i) for i in ids], dtype=np.int64) for ids in sides)
+        self.a, self.b = map(_flat, sides)
         # The words one after another are one text whose tokens both end with every word.
         self.group_a, self.group_b = coalesce(tokenizers.a_sizes[self.a], tokenizers.b_sizes[self.b])
         groups = int(self.group_a[-1]) + 1 if len(self.group_a) else 0
@@ -144,14 +159,16 @@ class AlignedWords:
         self.first = np.cumsum(self.pairs) - self.pairs
 
     def spelled(self) -> list[str]:
-        """Groups of every word as ``a1,a2|b1;a3|b2,b3``."""
-        groups = int(self.n_groups.sum())
-        sides = []
-        for ids, group in ((self.a, self.group_a), (self.b, self.group_b)):
-            text, ends = list(map(str, ids.tolist())), np.cumsum(np.bincount(group, minlength=groups)).tolist()
-            sides.append([",".join(text[i:j]) for i, j in zip([0, *ends], ends)])
-        both, ends = list(map("|".join, zip(*sides))), np.cumsum(self.n_groups).tolist()
-        return [";".join(both[i:j]) for i, j in zip([0, *ends], ends)]
+        """Groups of every word as ``a1,a2|b1;a3|b2,b3;``."""
+        ids, group = np.concatenate([self.a, self.b]), np.concatenate([self.group_a, self.group_b])
+        side = np.repeat([0, 1], [len(self.a), len(self.b)])
+        order = np.lexsort((side, group))  # stable, so tokens of one side stay in order
+        part = (2 * group + side)[order]
+        last = np.concatenate([part[1:] != part[:-1], [True]])[:len(part)]
+        marks = np.where(last, np.where(side[order], ";", "|"), ",").tolist()
+        texts = [f"{i}{mark}" for i, mark in zip(ids[order].tolist(), marks)]
+        ends = np.cumsum(self.n_a + self.n_b).tolist()
+        return ["".join(texts[i:j]) for i, j in zip([0, *ends], ends)]
 
 
 class AlignedPart:
@@ -249,7 +266,7 @@ def align_tokens(docs: DataFrame, byte_bpe: str, piece_bpe: str, common_pairs: i
             cuts = np.searchsorted(row, np.arange(1, aligned.texts))
             spelled = words.spelled()
             texts = np.split(aligned.code, np.searchsorted(aligned.row, np.arange(1, aligned.texts)))
-            digests = [hashlib.sha256(";".join([spelled[c] for c in codes]).encode()).hexdigest() if len(codes) else ""
+            digests = [hashlib.sha256("".join([spelled[c] for c in codes])[:-1].encode()).hexdigest() if len(codes) else ""
                        for codes in texts]
             yield pd.DataFrame({
                 "row": part["row"].to_numpy(), "doc_id": part["doc_id"].array,

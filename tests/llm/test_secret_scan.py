@@ -4,6 +4,7 @@ import random
 import re
 import string
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
@@ -67,3 +68,13 @@ def test_spans_of_all_rows(spark, odd_docs, no_docs):
     assert [tuple(s) for s in found[1]] == [("assign", 4, 21)] and found[2] == []
     assert odd_docs.select(S.secret_spans(odd_docs.text)).count() == odd_docs.count()
     assert no_docs.select(S.secret_spans(no_docs.text)).count() == 0
+
+
+def test_job_counts_fixed_forms_and_digests_them(spark, workdir):
+    key = "AKIA" + "X" * 12
+    rows = [(1, f"{key} token=Zx81kQp0aLm29sTr4uVw {'0a' * 16} and Zx81kQp0aLm29sTr4uVw"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{workdir}/documents.parquet")
+    found = {r.doc_id: r for r in S.document_secrets(spark, workdir).collect()}
+    fixed = "access:0:16,assign:17:43,hex:44:76"
+    assert tuple(found[1])[1:] == (1, 1, 1, sha256(fixed.encode()).hexdigest(), fixed + ",entropy:81:101")
+    assert tuple(found[2])[1:] == (0, 0, 0, sha256(b"").hexdigest(), "")
