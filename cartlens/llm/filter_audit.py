@@ -10,7 +10,7 @@ entries its different words.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from hashlib import sha256
 from itertools import permutations
@@ -38,31 +38,40 @@ def word_code(word: bytes) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def word_dictionary(docs: DataFrame) -> DataFrame:
-    """``word, code, place`` for every distinct word of ``text`` (UTF-8).
+def clashing_words(docs: DataFrame, code: Callable[[bytes], int] = word_code) -> dict[bytes, int]:
+    """Codes for the words of ``text`` (UTF-8) whose usual code belongs to another word too.
 
-    ``place`` counts the words with one hash.  It is 0 unless two words clash, which among a billion
-    words happens about once in forty times; only those words need to be looked up when texts are encoded.
+    Together with ``code`` this is a dictionary of the whole corpus that every task can hold: among a
+    billion words, two share a 64-bit hash about once in forty times.  Words are compared by a second
+    hash; their own letters are read only where two clash.
     """
     def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: set[bytes] = set()
+
+        def rows() -> pd.DataFrame:
+            return pd.DataFrame({"code": [code(w) for w in known], "check": [xxhash.xxh32_intdigest(w) for w in known]})
+
         for part in text_parts(batches):
             known.update(*(t.split() for t in part["text"] if t))
             if len(known) > _FLUSH:
-                yield pd.DataFrame({"word": list(known), "code": [word_code(w) for w in known]})
+                yield rows()
                 known.clear()
         if known:
-            yield pd.DataFrame({"word": list(known), "code": [word_code(w) for w in known]})
+            yield rows()
 
-    found = docs.select(F.col("text").cast("binary").alias("text")).mapInPandas(distinct, "word binary, code long")
-    by_code = found.groupBy("code").agg(F.array_sort(F.collect_set("word")).alias("words"))
-    return by_code.select("code", F.posexplode("words").alias("place", "word")).select("word", "code", "place")
+    texts = docs.select(F.col("text").cast("binary").alias("text"))
+    found = texts.mapInPandas(distinct, "code long, check long").groupBy("code").agg(
+        F.min("check").alias("low"), F.max("check").alias("high"))
+    shared = {r.code for r in found.where("low <> high").select("code").collect()}
+    if not shared:
+        return {}
 
+    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in text_parts(batches):
+            yield pd.DataFrame({"word": list({w for t in part["text"] if t for w in t.split() if code(w) in shared})})
 
-def clashing_words(dictionary: DataFrame) -> dict[bytes, int]:
-    """Codes for words whose usual code belongs to another word: the hash of the word with its place."""
-    rows = dictionary.where("place > 0").collect()
-    return {bytes(r.word): word_code(bytes(r.word) + b" %d" % r.place) for r in rows}
+    words = [bytes(r.word) for r in texts.mapInPandas(spell, "word binary").distinct().collect()]
+    return {w: word_code(b"%d " % i + w) for i, w in enumerate(sorted(words))}
 
 
 @dataclass
@@ -77,10 +86,11 @@ class TermMatrix:
     counts: np.ndarray
 
     @classmethod
-    def of(cls, texts: Iterable[bytes | None], clashing: Mapping[bytes, int]) -> TermMatrix:
+    def of(cls, texts: Iterable[bytes | None], clashing: Mapping[bytes, int],
+           code: Callable[[bytes], int] = word_code) -> TermMatrix:
         rows = [Counter((t or b"").split()) for t in texts]
         starts = np.cumsum([0, *map(len, rows)])
-        codes = np.fromiter((clashing.get(w) or word_code(w) for row in rows for w in row), np.int64, starts[-1])
+        codes = np.fromiter((clashing.get(w) or code(w) for row in rows for w in row), np.int64, starts[-1])
         return cls(starts, codes, np.fromiter((n for row in rows for n in row.values()), np.int64, starts[-1]))
 
     def row_sums(self) -> np.ndarray:
@@ -104,7 +114,7 @@ def filter_failures(docs: DataFrame) -> DataFrame:
     A null text counts as empty.  A document is a copy if a smaller ``doc_id`` has exactly its text; a row without
     ``doc_id`` is one if any row with a ``doc_id`` has it.  Rows that repeat a ``doc_id`` and its text are not copies of each other.
     """
-    clashing = clashing_words(staged(word_dictionary(docs), "word-dictionary"))
+    clashing = clashing_words(docs)
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in text_parts(batches):

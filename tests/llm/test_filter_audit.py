@@ -55,14 +55,31 @@ def test_failures_and_audit_equal_filters_applied_one_by_one(spark):
     assert found == {k: (*v, shapley[k[0], k[1][k[2] - 1]]) for k, v in expected.items()}
 
 
-def test_words_with_one_hash_get_codes_of_their_own(spark, monkeypatch):
-    dictionary = spark.createDataFrame([(b"a", 7, 0), (b"b", 7, 1), (b"c", 9, 0)], "word binary, code long, place int")
-    clashing = A.clashing_words(dictionary)
-    assert set(clashing) == {b"b"}
-    monkeypatch.setattr(A, "word_code", lambda w: 7 if w in (b"a", b"b") else 9)
-    matrix = A.TermMatrix.of([b"a b a", None, b"c"], clashing)
-    assert len(set(matrix.codes)) == 3
-    assert matrix.row_sums().tolist() == [3, 0, 1] and matrix.row_entries().tolist() == [2, 0, 1]
+def test_words_with_one_hash_get_codes_of_their_own(spark):
+    docs = spark.createDataFrame([("a b a",), (None,), ("c d",)], "text string").repartition(2)
+    same = lambda w: 7 if w in (b"a", b"b") else w[0]
+    clashing = A.clashing_words(docs, same)
+    assert set(clashing) == {b"a", b"b"} and A.clashing_words(docs) == {}
+    matrix = A.TermMatrix.of([b"a b a", None, b"c d"], clashing, same)
+    assert len(set(matrix.codes)) == 4
+    assert matrix.row_sums().tolist() == [3, 0, 2] and matrix.row_entries().tolist() == [2, 0, 2]
+
+
+def test_job_reads_sources_and_labels(spark, workdir):
+    rows = made_up_rows()
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{workdir}/documents.parquet")
+    labels = [(i, i % 2, i % 3 == 0) for i in range(0, 150, 2)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic boolean").selectExpr(
+        "doc_id", "quality", "int(toxic) as toxic").write.parquet(f"{workdir}/labels.parquet")
+    found = A.document_filter_audit(spark, workdir).where("filter_order = 'BADEC'").collect()
+    failed = dict(zip((r[0] for r in rows), slow_failures(rows)))
+    toxic = {i for i, _, bad in labels if bad}
+    for part in ("s0", "s1", ""):
+        ids = [r[0] for r in rows if (r[1] or "") == part]
+        steps = {r.step: r for r in found if r.part == part}
+        assert steps[1].removed == sum("B" in failed[i] for i in ids)
+        assert steps[5].kept == sum(not failed[i] for i in ids) and steps[5].good_lost == 0
+        assert sum(r.toxic_lost for r in steps.values()) == sum(bool(failed[i]) for i in ids if i in toxic)
 
 
 def test_odd_tables(odd_docs, no_docs):
