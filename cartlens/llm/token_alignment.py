@@ -180,8 +180,9 @@ class AlignedPart:
 
     def __init__(self, texts: pd.Series, tokenizers: TokenizerPair):
         split = [tokenizers.words(t) if t else [] for t in texts]
-        code, words = pd.factorize(np.array([w for s in split for w in s], dtype=object))
-        self.words = AlignedWords(list(words), tokenizers)
+        codes: dict[str, int] = {}
+        code = np.array([codes.setdefault(w, len(codes)) for s in split for w in s], dtype=np.int64)
+        self.words = AlignedWords(list(codes), tokenizers)
         row = np.repeat(np.arange(len(split)), [len(s) for s in split])
         broken = np.unique(row[~self.words.whole[code]])
         kept = ~np.isin(row, broken)

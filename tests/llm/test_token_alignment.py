@@ -12,7 +12,7 @@ from cartlens.llm import token_alignment as T
 FOLDER = os.environ["TOKENIZER_DIR"]
 FILES = [os.path.join(FOLDER, name) for name in (T.BYTE_BPE, T.PIECE_BPE)]
 ODD = ["a b", " a  b ", "tab\tand\r\nline;\r end", "naïve 中文字 déjà", "x" * 300, "emoji 😀!", "<s> <|endoftext|> </s>",
-       "a▁b", "a\u3000b \u2009c", "it's 12 345", " ", "\n", "{ }\r {\r", None, "", "the cat", "the cat", "\x00 \x1c a"]
+       "a▁b", "a\u3000b \u2009c", "it's 12 345", " ", "\n", "{ }\r {\r", None, "", "the cat", "the cat", "\x00 \x1c a", "a\x00b a\x00c a"]
 
 
 @pytest.fixture(scope="module")
