@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..plans import buyers, cleaning
+from ..plans import buyer_links, buyers, cleaning
 from ..session import new_work_dir
 from ..sources import files, tables
 
@@ -37,3 +38,20 @@ def clean_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "clean_purchases")
     files.by_folder(clean, "purchase_date").write.partitionBy("purchase_date").parquet(path)
     return spark.read.schema(clean.schema).parquet(path).select(*clean.columns)
+
+
+def buyers_in_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different buyers in the week up to every date, from one stored summary per date."""
+    summaries = tables.staged(buyer_links.daily_buyer_summaries(tables.purchases(spark, tables_dir)), "daily-buyers")
+    weeks = summaries.select(F.date_sub("purchase_date", 6).alias("first_date"), F.col("purchase_date").alias("last_date"))
+    return buyer_links.buyers_in_ranges(summaries, weeks)
+
+
+def linked_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of addresses tied together by products that hardly anyone else bought."""
+    return buyer_links.linked_addresses(tables.purchases(spark, tables_dir, with_date=False))
+
+
+def frequent_product_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of three or more products that one basket in two hundred holds, to sell as bundles."""
+    return buyer_links.frequent_product_sets(tables.purchases(spark, tables_dir))
