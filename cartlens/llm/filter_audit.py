@@ -13,7 +13,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from hashlib import sha256
-from itertools import permutations
+from itertools import chain, permutations
 
 import numpy as np
 import pandas as pd
@@ -32,13 +32,12 @@ SYMBOLS = b"#$%&*|"
 _FLUSH = 1 << 19
 
 
-def word_code(word: bytes) -> int:
-    """The usual code of a word, whichever task meets it: its signed 64-bit XXH64."""
-    value = xxhash.xxh64_intdigest(word)
-    return value - (1 << 64) if value >> 63 else value
+def word_codes(words: Iterable[bytes], code: Callable[[bytes], int]) -> np.ndarray:
+    """Unsigned 64-bit codes of some words, as signed numbers for Spark."""
+    return np.fromiter(map(code, words), np.uint64).view(np.int64)
 
 
-def clashing_words(docs: DataFrame, code: Callable[[bytes], int] = word_code) -> dict[bytes, int]:
+def clashing_words(docs: DataFrame, code: Callable[[bytes], int] = xxhash.xxh64_intdigest) -> dict[bytes, int]:
     """Codes for the words of ``text`` (UTF-8) whose usual code belongs to another word too.
 
     Together with ``code`` this is a dictionary of the whole corpus that every task can hold: among a
@@ -49,7 +48,7 @@ def clashing_words(docs: DataFrame, code: Callable[[bytes], int] = word_code) ->
         known: set[bytes] = set()
 
         def rows() -> pd.DataFrame:
-            return pd.DataFrame({"code": [code(w) for w in known], "check": [xxhash.xxh32_intdigest(w) for w in known]})
+            return pd.DataFrame({"code": word_codes(known, code), "check": np.fromiter(map(xxhash.xxh32_intdigest, known), np.int64)})
 
         for part in text_parts(batches):
             known.update(*(t.split() for t in part["text"] if t))
@@ -62,7 +61,7 @@ def clashing_words(docs: DataFrame, code: Callable[[bytes], int] = word_code) ->
     texts = docs.select(F.col("text").cast("binary").alias("text"))
     found = texts.mapInPandas(distinct, "code long, check long").groupBy("code").agg(
         F.min("check").alias("low"), F.max("check").alias("high"))
-    shared = {r.code for r in found.where("low <> high").select("code").collect()}
+    shared = {r.code % (1 << 64) for r in found.where("low <> high").select("code").collect()}
     if not shared:
         return {}
 
@@ -71,7 +70,7 @@ def clashing_words(docs: DataFrame, code: Callable[[bytes], int] = word_code) ->
             yield pd.DataFrame({"word": list({w for t in part["text"] if t for w in t.split() if code(w) in shared})})
 
     words = [bytes(r.word) for r in texts.mapInPandas(spell, "word binary").distinct().collect()]
-    return {w: word_code(b"%d " % i + w) for i, w in enumerate(sorted(words))}
+    return {w: xxhash.xxh64_intdigest(b"%d " % i + w) for i, w in enumerate(sorted(words))}
 
 
 @dataclass
@@ -87,11 +86,12 @@ class TermMatrix:
 
     @classmethod
     def of(cls, texts: Iterable[bytes | None], clashing: Mapping[bytes, int],
-           code: Callable[[bytes], int] = word_code) -> TermMatrix:
+           code: Callable[[bytes], int] = xxhash.xxh64_intdigest) -> TermMatrix:
         rows = [Counter((t or b"").split()) for t in texts]
         starts = np.cumsum([0, *map(len, rows)])
-        codes = np.fromiter((clashing.get(w) or code(w) for row in rows for w in row), np.int64, starts[-1])
-        return cls(starts, codes, np.fromiter((n for row in rows for n in row.values()), np.int64, starts[-1]))
+        code_of = (lambda w: clashing.get(w) or code(w)) if clashing else code
+        counts = np.fromiter(chain.from_iterable(row.values() for row in rows), np.int64, starts[-1])
+        return cls(starts, word_codes(chain.from_iterable(rows), code_of), counts)
 
     def row_sums(self) -> np.ndarray:
         return np.diff(np.concatenate([[0], np.cumsum(self.counts)])[self.starts])
