@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .text import staged, text_parts
+from .text import BROADCAST_ROWS, staged, text_parts
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECE_BPE = "piece_bpe_32k.model"
@@ -37,9 +37,7 @@ _PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 # All characters with the Unicode property White_Space.
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _BETWEEN_WORDS = re.compile(f" (?<=[^{_WHITE}] )(?=[^{_WHITE}])")
-COMMON_PAIRS = 1 << 20
 _PART = 1 << 22
-_FLUSH = 1 << 20
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -192,100 +190,82 @@ class AlignedPart:
         """Sum over the words of every text."""
         return np.bincount(self.row, per_word[self.code], self.texts).astype(np.int64)
 
-    def linked(self, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct linked pairs of every text: the text, the pair's place among all distinct pairs, and how often.
-
-        With ``wanted``, only these entries of ``words.pair`` are listed.
-        """
+    def linked(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct linked pairs of every text: the text, the pair, and how often."""
         words = self.words
-        entries = np.arange(len(words.pair)) if wanted is None else np.flatnonzero(wanted)
-        ends = np.searchsorted(entries, words.first + words.pairs)
-        first = np.searchsorted(entries, words.first)
         held, n = np.unique(self.row * len(words.n_a) + self.code, return_counts=True)
         row, code = np.divmod(held, max(len(words.n_a), 1))
-        sizes = (ends - first)[code]
-        entry = entries[_ranges(first[code], sizes)]
-        self.distinct, place = np.unique(words.pair, return_inverse=True)
-        found, at = np.unique(np.repeat(row, sizes) * max(len(self.distinct), 1) + place[entry], return_inverse=True)
+        sizes = words.pairs[code]
+        entry = _ranges(words.first[code], sizes)
+        distinct, place = np.unique(words.pair, return_inverse=True)
+        found, at = np.unique(np.repeat(row, sizes) * max(len(distinct), 1) + place[entry], return_inverse=True)
         times = np.bincount(at, words.times[entry] * np.repeat(n, sizes), len(found)).astype(np.int64)
-        return *np.divmod(found, max(len(self.distinct), 1)), times
+        row, place = np.divmod(found, max(len(distinct), 1))
+        return row, distinct[place], times
 
 
-def count_pairs(docs: DataFrame, byte_bpe: str, piece_bpe: str) -> DataFrame:
-    """``pair, documents, best``: how many rows of ``text`` hold each pair of ids linked.
+def align_texts(docs: DataFrame, byte_bpe: str, piece_bpe: str) -> DataFrame:
+    """Every row of ``doc_id, text`` encoded and aligned by itself.
 
-    ``pair`` has A's id in its upper 32 bits and B's in the lower ones.  ``best`` marks the pairs with the
-    highest count of their A id, ties included.
+    Returns ``row, doc_id, n_a, n_b, n_groups, n_links, groups_sha256, pairs, times``.  ``pairs`` has the different
+    linked ids, A's in the upper 32 bits and B's in the lower ones, and ``times`` how often each is linked.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizers = load_tokenizers(byte_bpe, piece_bpe)
-        known = pd.Series(dtype="int64")
         for part in text_parts(batches, _PART):
             aligned = AlignedPart(part["text"], tokenizers)
-            _, place, _ = aligned.linked()
-            found = pd.Series(np.bincount(place, minlength=len(aligned.distinct)), aligned.distinct)
-            known = known.add(found[found > 0], fill_value=0).astype("int64")
-            if len(known) > _FLUSH:
-                yield pd.DataFrame({"pair": known.index, "documents": known.to_numpy()})
-                known = known.iloc[:0]
-        if len(known):
-            yield pd.DataFrame({"pair": known.index, "documents": known.to_numpy()})
-
-    counted = staged(docs.select("text").mapInPandas(count, "pair long, documents long").groupBy("pair")
-                     .agg(F.sum("documents").alias("documents")), "linked-pairs")
+            later = np.arange(1, aligned.texts)
+            spelled = aligned.words.spelled()
+            digests = [hashlib.sha256("".join([spelled[c] for c in codes])[:-1].encode()).hexdigest() if len(codes) else ""
+                       for codes in np.split(aligned.code, np.searchsorted(aligned.row, later))]
+            row, pairs, times = aligned.linked()
+            cuts = np.searchsorted(row, later)
+            yield pd.DataFrame({
+                "row": part["row"].to_numpy(), "doc_id": part["doc_id"].array,
+                **{name: aligned.total(getattr(aligned.words, name)) for name in ("n_a", "n_b", "n_groups", "n_links")},
+                "groups_sha256": digests, "pairs": np.split(pairs, cuts), "times": np.split(times, cuts)})
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    return rows.mapInPandas(align, "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, "
+                                   "groups_sha256 string, pairs array<long>, times array<long>")
+
+
+def count_pairs(aligned: DataFrame) -> DataFrame:
+    """``pair, documents, best``: how many rows of ``align_texts`` hold each pair linked.
+
+    ``best`` marks the pairs with the highest count of their A id, ties included.
+    """
+    counted = staged(aligned.select(F.explode("pairs").alias("pair")).groupBy("pair")
+                     .agg(F.count(F.lit(1)).alias("documents")), "linked-pairs")
     a = F.shiftright("pair", 32)
     highest = counted.groupBy(a.alias("a")).agg(F.max("documents").alias("most"))  # at most one row per id of A
     return (counted.join(F.broadcast(highest), a == F.col("a"))
-            .select("pair", "documents", (F.col("documents") == F.col("most")).alias("best")))
+            .select("pair", "documents", (F.col("documents") == F.col("most")).cast("long").alias("best")))
 
 
-def align_tokens(docs: DataFrame, byte_bpe: str, piece_bpe: str, common_pairs: int = COMMON_PAIRS) -> DataFrame:
-    """Alignment figures for every row of ``doc_id, text``.
+def align_tokens(docs: DataFrame, byte_bpe: str, piece_bpe: str, common_pairs: int = BROADCAST_ROWS) -> DataFrame:
+    """Alignment figures for every row of ``doc_id, text``, against those of all rows.
 
     Returns ``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256``.  ``count_sum`` adds up, over
     all links, in how many documents the pair is linked, and ``n_best`` counts the links whose pair is the most
     frequent of its A id.  The digest is over the groups written as ``a1,a2|b1;a3|b2,b3``.
     Null and empty texts, and texts that a tokenizer does not give back byte by byte, have zeros and an empty
     digest.  Rows that repeat a ``doc_id`` are documents of their own.  The most frequent pairs, up to
-    ``common_pairs``, are looked up where the text is read, all others by a join.
+    ``common_pairs``, are sent to every task; links of other pairs are shuffled to their counts.
     """
-    pairs = staged(count_pairs(docs, byte_bpe, piece_bpe), "pair-counts")
-    common = pairs.orderBy(F.desc("documents"), "pair").limit(common_pairs).toArrow().to_pandas().sort_values("pair")
-    shared = docs.sparkSession.sparkContext.broadcast([common[c].to_numpy() for c in ("pair", "documents", "best")])
-
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizers = load_tokenizers(byte_bpe, piece_bpe)
-        known, documents, best = shared.value
-        for part in text_parts(batches, _PART):
-            aligned = AlignedPart(part["text"], tokenizers)
-            words = aligned.words
-            place = np.minimum(np.searchsorted(known, words.pair), max(len(known) - 1, 0))
-            found = known[place] == words.pair if len(known) else np.zeros(len(words.pair), dtype=bool)
-            word = np.repeat(np.arange(len(words.n_a)), words.pairs)[found]
-            sums = [np.bincount(word, words.times[found] * values[place[found]], len(words.n_a)) for values in (documents, best)]
-            row, other, times = aligned.linked(~found)
-            cuts = np.searchsorted(row, np.arange(1, aligned.texts))
-            spelled = words.spelled()
-            texts = np.split(aligned.code, np.searchsorted(aligned.row, np.arange(1, aligned.texts)))
-            digests = [hashlib.sha256("".join([spelled[c] for c in codes])[:-1].encode()).hexdigest() if len(codes) else ""
-                       for codes in texts]
-            yield pd.DataFrame({
-                "row": part["row"].to_numpy(), "doc_id": part["doc_id"].array,
-                **{name: aligned.total(getattr(words, name)) for name in ("n_a", "n_b", "n_groups", "n_links")},
-                "n_best": aligned.total(sums[1]), "count_sum": aligned.total(sums[0]), "groups_sha256": digests,
-                "pairs": np.split(aligned.distinct[other], cuts), "times": np.split(times, cuts)})
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    partial = staged(rows.mapInPandas(
-        measure, "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
-                 "groups_sha256 string, pairs array<long>, times array<long>"), "aligned-texts")
-    rare = (partial.select("row", F.inline(F.arrays_zip("pairs", "times")).alias("pair", "times"))
-            .join(pairs.hint("merge"), "pair").groupBy("row")
-            .agg(F.sum(F.col("times") * F.col("best").cast("long")).alias("rare_best"),
-                 F.sum(F.col("times") * F.col("documents")).alias("rare_sum")))
-    added = lambda c, more: (F.col(c) + F.coalesce(more, F.lit(0))).alias(c)
-    return partial.join(rare, "row", "left").select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", added("n_best", "rare_best"), added("count_sum", "rare_sum"),
+    aligned = staged(align_texts(docs, byte_bpe, piece_bpe), "aligned-texts")
+    pairs = staged(count_pairs(aligned), "pair-counts")
+    links = aligned.select("row", F.inline(F.arrays_zip("pairs", "times")).alias("pair", "times"))
+    if pairs.count() <= common_pairs:
+        counted = links.join(F.broadcast(pairs), "pair")
+    else:
+        common = F.broadcast(staged(pairs.orderBy(F.desc("documents"), "pair").limit(common_pairs), "common-pairs"))
+        rare = pairs.join(common, "pair", "left_anti").hint("merge")
+        counted = links.join(common, "pair").unionByName(links.join(common.select("pair"), "pair", "left_anti").join(rare, "pair"))
+    sums = counted.groupBy("row").agg(F.sum(F.col("times") * F.col("best")).alias("n_best"),
+                                      F.sum(F.col("times") * F.col("documents")).alias("count_sum"))
+    return aligned.join(sums, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")],
         "groups_sha256")
 
 

@@ -54,7 +54,7 @@ def brute_force(texts, encoders):
                hashlib.sha256(spelled.encode()).hexdigest() if g else "")
 
 
-@pytest.mark.parametrize("common", [T.COMMON_PAIRS, 20, 0])
+@pytest.mark.parametrize("common", [T.BROADCAST_ROWS, 20, 0])
 def test_equals_alignment_of_whole_texts(spark, encoders, common):
     rng = random.Random(5)
     bits = ["the", "ing", " ", "  ", "\n", "é", "中", "12", "!", "'s", "\u00a0", "ß", ".", ";\r", "Straße", "\t"]
