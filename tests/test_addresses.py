@@ -59,7 +59,7 @@ def test_malformed_addresses_are_invalid_and_null_is_null(spark):
 
 
 def test_strict_network_parse_fails_on_malformed(spark):
-    df = spark.createDataFrame([("10.0.0.0/8",), ("256.18.1.0/0",)], "network string")
+    df = spark.createDataFrame([("10.0.0.0/8",), ("10.300.7.0/12",)], "network string")
     with pytest.raises(Exception, match="malformed network"):
         parse_networks(df).collect()
     bad_length = spark.createDataFrame([("10.0.0.0/33",)], "network string")

@@ -150,3 +150,9 @@ def test_reader_honours_quotes_and_pads_short_rows(spark, workdir):
     assert rows == [("kettle", "kitchen", None, "2025-03-06T10:00:00.000+00:00", "1.2.3.4"),
                     ("lamp", "decor", None, None, None),
                     ("mug, boxed", "kitchen", 5.5, "2025-03-06T10:00:00.000+00:00", "1.2.3.4")]
+
+
+def test_exported_names_keep_their_carriage_returns(spark, workdir):
+    files.export_delimited(spark.createDataFrame([("a\rb", 1), ("c", 2)], "name string, n int"), f"{workdir}/out")
+    lines = [r.line for r in files.read_lines(spark, [f"{workdir}/out"]).collect()]
+    assert len(lines) == 2 and any("a\rb" in line for line in lines)

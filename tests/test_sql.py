@@ -12,7 +12,7 @@ def test_functions(spark):
     row = spark.sql("""
         SELECT get_ip('255.255.255.255/8') a, get_ip('128.0.0.0/32') b, get_ip('127.0.0.1') c,
                get_network_size('10.0.0.0/24') d, mask_ip('255.0.0.0/8', 16) e, mask_ip('162.167.191.255', 12) f,
-               mask_ip('255.255.255.255', 0) g, get_ip('256.18.1.0/0') h, get_ip(NULL) i,
+               mask_ip('255.255.255.255', 0) g, get_ip('10.300.7.0/12') h, get_ip(NULL) i,
                get_network_size('10.0.0.0/33') j""").first()
     assert tuple(row) == (-1, -2147483648, 2130706433, 24, -16777216, -1566572544, 0, None, None, None)
 
