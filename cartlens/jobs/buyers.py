@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans import buyer_links, buyers, cleaning
+from ..plans import buyer_links, buyers, cleaning, forecast
 from ..session import new_work_dir
 from ..sources import files, tables
 
@@ -55,3 +55,18 @@ def linked_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frequent_product_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sets of three or more products that one basket in two hundred holds, to sell as bundles."""
     return buyer_links.frequent_product_sets(tables.purchases(spark, tables_dir))
+
+
+def buyer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each week's new buyers came back in later weeks."""
+    return buyer_links.buyer_retention(tables.purchases(spark, tables_dir))
+
+
+def products_with_similar_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that share at least half of their buyers."""
+    return buyer_links.products_with_similar_buyers(tables.purchases(spark, tables_dir, with_date=False))
+
+
+def category_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next week's daily sales per category, with last week's forecast beside what was sold."""
+    return forecast.category_forecast(tables.purchases(spark, tables_dir))

@@ -15,6 +15,8 @@ from ..sources.tables import staged
 # Registers of a summary, as a power of two: the standard error of a count is 0.8%.
 SKETCH_BITS = 14
 RARE_BUYERS = (2, 5)
+# Signatures of 32 bands of 3 hashes: products that share half their buyers meet with a probability of 98.6%.
+BANDS, BAND_HASHES = 32, 3
 
 
 def daily_buyer_summaries(purchases: DataFrame) -> DataFrame:
@@ -70,3 +72,48 @@ def frequent_product_sets(purchases: DataFrame, min_share: float = 0.005, min_pr
     found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total).fit(baskets).freqItemsets
     return found.where(F.size("items") >= min_products).select(
         F.array_sort("items").alias("products"), F.col("freq").alias("baskets"), (F.col("freq") / total).alias("share"))
+
+
+def buyer_retention(purchases: DataFrame) -> DataFrame:
+    """``cohort_week, weeks_later, buyers, share``: how many of a week's new addresses came back in later weeks.
+
+    Weeks start on Monday.  Every cohort has a row for each week up to the latest, also for weeks without buyers.
+    """
+    week = F.trunc(F.to_date("purchase_date"), "week")
+    seen = (purchases.where(A.is_valid_address("client_ip")).select("client_ip", week.alias("week")).dropna()
+            .groupBy("client_ip").agg(F.collect_set("week").alias("weeks"))
+            .select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week")))
+    counts = staged(seen.groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("buyers")), "returning-buyers")
+    latest = F.lit(counts.agg(F.max("week")).first()[0]).cast("date")
+    cohorts = counts.where("week = cohort_week").select("cohort_week", F.col("buyers").alias("newcomers"), F.explode(
+        F.sequence("cohort_week", latest, F.expr("interval 7 days"))).alias("week"))
+    buyers = F.coalesce("buyers", F.lit(0))
+    return cohorts.join(counts, ["cohort_week", "week"], "left").select(
+        "cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_later"),
+        buyers.alias("buyers"), (buyers / F.col("newcomers")).alias("share"))
+
+
+def products_with_similar_buyers(purchases: DataFrame, least: float = 0.5) -> DataFrame:
+    """``product_name, similar_product, similarity``: pairs of products bought by much the same addresses.
+
+    Similarity is the share of common addresses among all that bought either, ``least`` or more.  Products are
+    compared only where a band of their MinHash signatures agrees, so a few pairs near the bound can be
+    missed; the similarity given is exact.
+    """
+    bought = staged(purchases.where(A.is_valid_address("client_ip")).select("product_name", "client_ip")
+                    .dropna().distinct(), "product-buyers")
+    places = range(BANDS * BAND_HASHES)
+    signed = bought.withColumn("address", F.xxhash64("client_ip")).groupBy("product_name").agg(
+        F.count(F.lit(1)).alias("buyers"), *[F.min(F.xxhash64("address", F.lit(i))).alias(f"h{i}") for i in places])
+    bands = F.array(*[F.xxhash64(F.lit(b), *[f"h{i}" for i in places[b::BANDS]]) for b in range(BANDS)])
+    banded = staged(signed.select("product_name", "buyers", F.explode(bands).alias("band")), "buyer-signatures")
+    other = banded.select(F.col("product_name").alias("similar_product"), F.col("buyers").alias("other_buyers"), "band")
+    fewer, more = F.least("buyers", "other_buyers"), F.greatest("buyers", "other_buyers")
+    pairs = (banded.join(other, "band").where((F.col("product_name") < F.col("similar_product")) & (fewer >= least * more))
+             .drop("band").distinct())
+    common = (pairs.join(bought, "product_name")
+              .join(bought.withColumnRenamed("product_name", "similar_product"), ["similar_product", "client_ip"])
+              .groupBy("product_name", "similar_product", "buyers", "other_buyers").agg(F.count(F.lit(1)).alias("common")))
+    similarity = F.col("common") / (F.col("buyers") + F.col("other_buyers") - F.col("common"))
+    return (common.select("product_name", "similar_product", similarity.alias("similarity"))
+            .where(F.col("similarity") >= least))

@@ -36,11 +36,13 @@ def parse_purchase_lines(log: DataFrame) -> DataFrame:
     return with_fields(log).select("log_offset", *L.typed_fields(FIELDS))
 
 
-def reject_reason(line: F.Column | str = "line", fields: F.Column | str | None = None) -> F.Column:
+def reject_reason(line: F.Column | str = "line", fields: F.Column | str | None = None,
+                  event_time: F.Column | None = None) -> F.Column:
     """First reason a strict load rejects a line, or null for a good line.
 
     Checks in order: ``empty``, ``short``, ``long``, ``price``, ``time``,
     ``address``.  ``fields`` is the split of the line when already computed.
+    ``event_time`` is the time a line must have, by default any real time in it.
     """
     line = F.col(line) if isinstance(line, str) else line
     fields = L.split_fields(line) if fields is None else (F.col(fields) if isinstance(fields, str) else fields)
@@ -51,16 +53,19 @@ def reject_reason(line: F.Column | str = "line", fields: F.Column | str | None =
             .when(count < 5, "short")
             .when(count > 5, "long")
             .when(L.parse_price(price).isNull(), "price")
-            .when(L.first_real_local_time(line).isNull(), "time")
+            .when((L.first_real_local_time(line) if event_time is None else event_time).isNull(), "time")
             .when(~F.coalesce(A.is_valid_address(ip), F.lit(False)), "address"))
 
 
 def checked_lines(log: DataFrame) -> DataFrame:
     """Every line with its reject ``reason`` (null when good), the five typed
-    fields and its event date, from a single split of the line."""
+    fields and its event date, from a single split of the line.
+
+    The first written time is the event time; a line where that is no real time has none."""
     split = with_fields(log)
-    return split.select(*log.columns, reject_reason("line", FIELDS).alias("reason"),
-                        *L.typed_fields(FIELDS), F.to_date(L.first_real_local_time("line")).alias("purchase_date"))
+    event_time = L.local_event_time("line")
+    return split.select(*log.columns, reject_reason("line", FIELDS, event_time).alias("reason"),
+                        *L.typed_fields(FIELDS), F.to_date(event_time).alias("purchase_date"))
 
 
 def quarantine_bad_lines(log: DataFrame) -> DataFrame:

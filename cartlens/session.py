@@ -72,3 +72,9 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique path below the work root for one run of a job."""
     root = work_root(spark)
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def drop_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself got from :func:`new_work_dir` and no longer needs."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

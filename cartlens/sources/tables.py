@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import PURCHASE_COLUMNS
-from ..session import new_work_dir
+from ..session import drop_work_dir, new_work_dir
+
+UNDATED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+REPLACED_DATES = "replaced-dates"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -77,19 +80,79 @@ def materialize(df: DataFrame, name: str, fmt: str = "orc", path: str | None = N
     return spark.table(name)
 
 
+def _table_detail(target: DataFrame, detail: str) -> str:
+    return target.where(F.col("col_name") == detail).first().data_type
+
+
+def _folder_of(root: str, date_col: str, day: str | None) -> str:
+    return f"{root}/{date_col}={UNDATED_FOLDER if day is None else day}"
+
+
+def _partition(date_col: str, day: str | None) -> str:
+    return f"PARTITION ({date_col} = {'null' if day is None else repr(day)})"
+
+
+def is_one_of(column: str, values: list) -> Column:
+    """Membership that also finds null."""
+    known = F.col(column).isin([v for v in values if v is not None])
+    return F.coalesce(known, F.lit(False)) | (F.col(column).isNull() & F.lit(None in values))
+
+
+def point_dates_at(spark: SparkSession, target: str, root: str, days: list[str | None], date_col: str) -> None:
+    """Let the partitions of ``days`` be read from their folders below ``root``; missing ones are added."""
+    if not days:
+        return
+    places = {_partition(date_col, day): _folder_of(root, date_col, day) for day in days}
+    spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS " + " ".join(f"{p} LOCATION '{f}'" for p, f in places.items()))
+    for partition, folder in places.items():
+        spark.sql(f"ALTER TABLE {target} {partition} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(target)
+
+
+def _bring_home(spark: SparkSession, target: str, days: list[str | None], date_col: str) -> None:
+    """Write dates that are read from elsewhere into the table's own folder, over the files they had there."""
+    detail = spark.sql(f"DESCRIBE TABLE EXTENDED {target}")
+    home = _table_detail(detail, "Location")
+    (spark.table(target).where(is_one_of(date_col, days)).hint("rebalance", F.col(date_col))
+     .write.format(_table_detail(detail, "Provider")).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(date_col).save(home))
+    point_dates_at(spark, target, home, days, date_col)
+
+
+def finish_replaced_dates(spark: SparkSession, target: str, date_col: str = "purchase_date") -> list[str | None]:
+    """Complete what an interrupted :func:`upsert_by_date` left open; returns the dates concerned.
+
+    Those dates are still read from the work folder, while files they replace lie in the table's own.
+    """
+    folder = F.col("_metadata.file_path")
+    away = (spark.table(target).where(folder.contains(f"/{REPLACED_DATES}-"))
+            .select(F.col(date_col).cast("string")).distinct())
+    days = [row[0] for row in away.collect()]
+    if days:
+        _bring_home(spark, target, days, date_col)
+    return days
+
+
 def upsert_by_date(target: str, batch: DataFrame, date_col: str = "purchase_date") -> DataFrame:
     """Replace every ``date_col`` partition of ``target`` present in ``batch``.
 
-    ``target`` is a catalog table partitioned by ``date_col``.  With dynamic
-    partition overwrite only the dates in the batch are rewritten; other
-    dates are untouched and rerunning the same batch changes nothing.
+    ``target`` is a catalog table partitioned by ``date_col``, whose partitions lie in
+    the table's own folder.  Only the dates in the batch are rewritten, and rerunning the same batch changes nothing.
+
+    The new rows are first written whole to the work folder.  The table then reads these dates from there
+    while their old files are overwritten, and is switched back afterwards.  So a run that is cut off at any point
+    leaves every date whole, as it was or as it should be, and the next run completes it.
     """
     spark = batch.sparkSession
+    finish_replaced_dates(spark, target, date_col)
     columns = spark.table(target).columns
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        batch.select(*columns).write.insertInto(target, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    waiting = new_work_dir(spark, REPLACED_DATES)
+    provider = _table_detail(spark.sql(f"DESCRIBE TABLE EXTENDED {target}"), "Provider")
+    batch.select(*columns).write.format(provider).partitionBy(date_col).save(waiting)
+    written = spark.read.format(provider).schema(spark.table(target).schema).load(waiting)
+    days = [row[0] for row in written.select(F.col(date_col).cast("string")).distinct().collect()]
+    if days:
+        point_dates_at(spark, target, waiting, days, date_col)
+        _bring_home(spark, target, days, date_col)
+    drop_work_dir(spark, waiting)
     return spark.table(target)

@@ -51,6 +51,14 @@ def test_parse_lines(spark):
     assert rows[11].product_category is None and rows[11].product_price == -0.25
 
 
+def test_a_load_takes_the_first_written_time_only(spark):
+    # A made-up line whose first written time does not exist, though a later one does.
+    line = "kettle 2025-02-30T10:00:00.000,kitchen,1,2025-03-06T09:26:53.000+03:00,61.14.200.7"
+    found = logs.checked_lines(_log(spark, [line, LINES[0]])).orderBy("log_offset").collect()
+    assert [(r.reason, r.purchase_date) for r in found] == [("time", None), (None, dt.date(2020, 3, 6))]
+    assert logs.quarantine_bad_lines(_log(spark, [line])).count() == 0
+
+
 def test_reject_reasons_first_failure_wins(spark):
     out = {r.log_offset: r.reason for r in logs.quarantine_bad_lines(_log(spark, LINES)).collect()}
     assert out == {2: "price", 3: "short", 4: "long", 5: "time", 6: "address", 7: "address",
