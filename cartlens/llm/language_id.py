@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,11 @@ from .text import id_remainder
 DIMENSIONS = 512
 LETTERS = 1 << 10
 UNDETERMINED = "und"
-_BLOCK = 256
+# Texts are profiled together up to this number of texts and of characters, and their trigrams bound
+# this many at a time, so memory does not grow with the texts or the size of their alphabet.
+_TEXTS, _CHARACTERS, _TRIGRAMS = 256, 1 << 20, 1 << 13
+# Profiles are summed as whole numbers of this fraction: a sum is then the same in any order.
+_UNIT = 1 << 20
 
 
 @cache
@@ -53,18 +58,31 @@ def trigrams(text: str | None) -> np.ndarray:
     return (letters[:-2] * LETTERS + letters[1:-1]) * LETTERS + letters[2:]
 
 
+def _bound(grams: np.ndarray) -> np.ndarray:
+    """The vector of every trigram, one row each."""
+    first, second, third = _letter_vectors()
+    return (first[grams // LETTERS ** 2] * second[grams // LETTERS % LETTERS] * third[grams % LETTERS]).astype(np.float32)
+
+
 def profiles(texts: Sequence[str | None]) -> np.ndarray:
     """Unit-length profile of every text, one row each; zero where a text has no letter."""
     out = np.zeros((len(texts), DIMENSIONS), dtype=np.float32)
-    for at in range(0, len(texts), _BLOCK):
-        counted = [np.unique(trigrams(t), return_counts=True) for t in texts[at:at + _BLOCK]]
-        known, place = np.unique(np.concatenate([grams for grams, _ in counted]), return_inverse=True)
-        counts = np.zeros((len(counted), len(known)), dtype=np.float32)
-        rows = np.repeat(np.arange(len(counted)), [len(grams) for grams, _ in counted])
-        counts[rows, place] = np.concatenate([n for _, n in counted])
-        first, second, third = _letter_vectors()
-        bound = first[known // LETTERS ** 2] * second[known // LETTERS % LETTERS] * third[known % LETTERS]
-        out[at:at + _BLOCK] = counts @ bound.astype(np.float32)
+    part = np.cumsum([len(t or "") for t in texts], dtype=np.int64) // _CHARACTERS
+    cuts = 1 + np.flatnonzero((np.diff(part) > 0) | (np.arange(1, len(texts)) % _TEXTS == 0)) if len(texts) else []
+    for at, end in pairwise([0, *cuts, len(texts)]):
+        counted = [np.unique(trigrams(t), return_counts=True) for t in texts[at:end]]
+        grams, counts = (np.concatenate(part) for part in zip(*counted)) if counted else (np.empty(0), np.empty(0))
+        rows = np.repeat(np.arange(len(counted)), [len(found) for found, _ in counted])
+        order = np.argsort(grams, kind="stable")
+        grams, counts, rows = grams[order], counts[order], rows[order]
+        fresh = np.concatenate([[True], grams[1:] != grams[:-1]])[:len(grams)]
+        known, place, starts = grams[fresh], np.cumsum(fresh) - 1, np.append(np.flatnonzero(fresh), len(grams))
+        for low in range(0, len(known), _TRIGRAMS):
+            some = known[low:low + _TRIGRAMS]
+            held = slice(starts[low], starts[low + len(some)])
+            table = np.zeros((len(counted), len(some)), dtype=np.float32)
+            table[rows[held], place[held] - low] = counts[held]
+            out[at:end] += table @ _bound(some)
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
@@ -89,23 +107,25 @@ class LanguageModel:
 def fit_languages(docs: DataFrame) -> LanguageModel:
     """Bundle prototypes from all rows of ``text, lang``, so the rarest language has one too.
 
-    Rows without language are passed over.  Tasks return one sum per language, never texts.
+    Rows without language are passed over.  Tasks return one sum per language, which Spark adds up, so
+    the driver gets one prototype per language however many tasks there are.
     """
     docs = docs.where(F.col("lang").isNotNull())
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            vectors = profiles(batch["text"].tolist()).astype(float)
+            vectors = np.rint(profiles(batch["text"].tolist()) * _UNIT).astype(np.int64)
             for lang, rows in batch.groupby("lang").indices.items():
                 sums[lang] = sums.get(lang, 0) + vectors[rows].sum(axis=0)
         if sums:
             yield pd.DataFrame({"lang": list(sums), "total": [v.tolist() for v in sums.values()]})
 
-    parts = docs.select("text", "lang").mapInPandas(bundle, "lang string, total array<double>").toPandas()
-    languages = sorted(parts["lang"].unique())
-    totals = np.array([np.sum(parts.loc[parts["lang"] == lang, "total"].tolist(), axis=0) for lang in languages])
-    totals = totals.reshape(len(languages), DIMENSIONS)
+    parts = docs.select("text", "lang").mapInPandas(bundle, "lang string, total array<long>")
+    totals = (parts.select("lang", F.posexplode("total").alias("place", "value"))
+              .groupBy("lang", "place").agg(F.sum("value").alias("value")).toPandas().sort_values(["lang", "place"]))
+    languages = list(totals["lang"].unique())
+    totals = totals["value"].to_numpy(dtype=float).reshape(len(languages), DIMENSIONS)
     return LanguageModel(languages, totals / np.maximum(np.linalg.norm(totals, axis=1, keepdims=True), 1e-9))
 
 

@@ -28,13 +28,24 @@ def best_fit(sizes: np.ndarray, sources: np.ndarray, clusters: np.ndarray, capac
 
     Each bin carries two bitmaps, of source places and of duplicate clusters
     in it.  ``sources`` and ``clusters`` are small codes from 0; a piece
-    cannot join a bin that has its source place or its cluster.
+    cannot join a bin that has its source place or its cluster.  Pieces of one
+    cluster are of one size and come one after another; bins that got one are set aside until
+    the last of them is placed, so the search does not pass them again and again.
     """
     bins, offsets = np.zeros(len(sizes), dtype=np.int64), np.zeros(len(sizes), dtype=np.int64)
     open_bins: list[tuple[int, int]] = []  # (room left, bin), in order of room
     source_bits: list[int] = []
     cluster_bits: list[int] = []
+    aside: list[tuple[int, int]] = []
+    before = None
     for i in np.lexsort((clusters, -sizes)):
+        if (sizes[i], clusters[i]) != before:
+            before = sizes[i], clusters[i]
+            if len(aside) > 1:
+                open_bins = sorted(open_bins + aside)
+            elif aside:
+                insort(open_bins, aside[0])
+            aside = []
         size, source, cluster = int(sizes[i]), 1 << int(sources[i]), 1 << int(clusters[i])
         at = bisect_left(open_bins, (size, -1))
         while at < len(open_bins) and (source_bits[open_bins[at][1]] & source or cluster_bits[open_bins[at][1]] & cluster):
@@ -49,7 +60,7 @@ def best_fit(sizes: np.ndarray, sources: np.ndarray, clusters: np.ndarray, capac
         source_bits[chosen] |= source
         cluster_bits[chosen] |= cluster
         if room > size:
-            insort(open_bins, (room - size, chosen))
+            aside.append((room - size, chosen))
     return bins, offsets
 
 

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -37,3 +39,22 @@ def test_rare_languages_are_learnt_beside_a_common_one(spark):
     made = spark.range(60_000).selectExpr(
         "id as doc_id", "'the sea' as text", "if(id % 1500 = 7, concat('rare', id), 'en') as lang")
     assert len(L.fit_languages(made).languages) == 41
+
+
+def test_long_texts_of_many_letters_need_little_memory():
+    rng = np.random.default_rng(5)
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x9FA5, 20_000))) for _ in range(60)] + ["", None, "the sea"]
+    L.profiles(["warm up"])
+    tracemalloc.start()
+    found = L.profiles(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300 << 20
+    for i in (0, 59, 60, 61, 62):
+        assert (found[i] == L.profiles([texts[i]])[0]).all()
+    assert L.profiles([]).shape == (0, L.DIMENSIONS)
+
+
+def test_prototypes_do_not_depend_on_partitions(docs):
+    one, many = L.fit_languages(docs.coalesce(1)), L.fit_languages(docs.repartition(7))
+    assert one.languages == many.languages and (one.prototypes == many.prototypes).all()

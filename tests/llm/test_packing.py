@@ -1,3 +1,4 @@
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -61,3 +62,11 @@ def test_long_texts_are_dealt_into_more_batches(spark):
     made = spark.range(10).selectExpr("id as doc_id", "'s' as source", "repeat(string(id), 100000) as text")
     found = pack_documents(made, capacity=1_001, pieces_per_batch=50).collect()
     assert len(found) == 1_000 and len({r.sequence >> 32 for r in found}) == 20
+
+
+def test_many_copies_of_one_text_are_packed_fast():
+    n = 100_000
+    sizes, clusters = np.full(n + 100, 10), np.append(np.zeros(n, dtype=int), np.arange(1, 101))
+    start = time.monotonic()
+    bins, _ = best_fit(sizes, source_places(np.zeros(n + 100), sizes, 100), clusters, 100)
+    assert time.monotonic() - start < 20 and len(set(bins[:n])) == n and set(bins[n:]) <= set(bins[:n])
