@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,20 +57,30 @@ def frequent_product_sets(purchases: DataFrame, min_share: float = 0.005, min_pr
     """``products, baskets, share``: sets of ``min_products`` or more that at least ``min_share`` of baskets hold.
 
     A basket is what one address bought on one date; only those with ``min_products`` different products count.
-    A set must come in two baskets at least.  Baskets are grown into prefix trees, split over tasks by
-    product, so no sets are tried that no basket has.
+    A set must come in two baskets at least.  Sets grow by one product at a time, from two frequent sets of the
+    same basket that differ in their last product, so none is tried that no basket has.
     """
     dated = purchases.where(A.is_valid_address("client_ip")).select("client_ip", "purchase_date", "product_name").dropna()
     baskets = (dated.groupBy("client_ip", "purchase_date").agg(F.collect_set("product_name").alias("items"))
-               .where(F.size("items") >= min_products).select("items"))
+               .where(F.size("items") >= min_products).select(F.monotonically_increasing_id().alias("basket"), "items"))
     baskets = staged(baskets, "baskets")
     total = baskets.count()
     least = max(2, math.ceil(min_share * total - 1e-9))
-    if total < least:
-        return baskets.limit(0).select(F.col("items").alias("products"), F.lit(0).cast("long").alias("baskets"), F.lit(0.0).alias("share"))
-    found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total).fit(baskets).freqItemsets
-    return found.where(F.size("items") >= min_products).select(
-        F.array_sort("items").alias("products"), F.col("freq").alias("baskets"), (F.col("freq") / total).alias("share"))
+    held = baskets.select("basket", F.array().cast("array<string>").alias("others"), F.explode("items").alias("last"))
+    size, found = 1, None
+    while True:
+        frequent = staged(held.groupBy("others", "last").agg(F.count(F.lit(1)).alias("baskets"))
+                          .where(F.col("baskets") >= least), "frequent-sets")
+        found = frequent if size <= min_products else found.unionByName(frequent)
+        if frequent.isEmpty():
+            break
+        held = staged(held.join(frequent.drop("baskets"), ["others", "last"]), "held-sets")
+        more = held.withColumnRenamed("last", "next")
+        held = held.join(more, ["basket", "others"]).where("last < next").select(
+            "basket", F.concat("others", F.array("last")).alias("others"), F.col("next").alias("last"))
+        size += 1
+    return found.select(F.concat("others", F.array("last")).alias("products"), "baskets",
+                        (F.col("baskets") / F.lit(total)).alias("share"))
 
 
 def buyer_retention(purchases: DataFrame) -> DataFrame:

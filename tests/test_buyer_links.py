@@ -56,3 +56,11 @@ def test_frequent_sets_equal_all_sets_counted(spark):
         found = {tuple(r.products): (r.baskets, r.share) for r in B.frequent_product_sets(frame, share).collect()}
         assert found == {c: (n, n / len(baskets)) for c, n in counts.items() if n >= max(2, share * len(baskets))}
     assert B.frequent_product_sets(frame.limit(0)).count() == 0
+
+
+def test_product_sets_with_a_very_long_basket(spark):
+    names = [f"p{i:03}" for i in range(900)]
+    rows = [(name, "1.1.1.1", "2025-03-01") for name in names]
+    rows += [(name, f"2.2.{i // 250}.{i % 250}", "2025-03-01") for i in range(300) for name in names[i::300]]
+    found = B.frequent_product_sets(spark.createDataFrame(rows, BOUGHT)).collect()
+    assert sorted((r.products, r.baskets) for r in found) == [(names[i::300], 2) for i in range(300)]
