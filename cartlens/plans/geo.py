@@ -22,6 +22,9 @@ from ..operators.cidr import (BlockIndex, expand_prefixes as _expand, located_bl
                               named_country, parse_networks, with_address_value)
 from ..operators.relational import top_k, top_k_per_group
 
+# Addresses whose matches one task groups; it holds each of them in memory.
+ADDRESSES_PER_TASK = 200_000
+
 
 def _rows():
     return F.count(F.lit(1))
@@ -208,20 +211,35 @@ def expand_prefixes(purchases: DataFrame, blocks: DataFrame, locations: DataFram
             .select("client_ip", "product_price", "network_size", "masked_ip"))
 
 
+def _dealt_addresses(addresses: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Distinct addresses of ``purchases`` dealt over as many tasks as their number needs.
+
+    Adaptive execution sizes tasks by compressed bytes, and short addresses compress so well that
+    a task would get millions of them, to be held once more for each step that groups their matches.
+    """
+    return addresses.repartition(purchases.count() // ADDRESSES_PER_TASK + 1, "client_ip")
+
+
 def client_country_lookup(purchases: DataFrame, blocks: DataFrame, locations: DataFrame) -> DataFrame:
-    """Every distinct valid buyer address with each country its blocks place it in."""
+    """Every distinct valid buyer address with each country its blocks place it in.
+
+    Repeated blocks are counted before the join, so an address meets each network and country once.
+    """
     addresses = purchases.select("client_ip").where(A.is_valid_address("client_ip")).distinct()
-    index = BlockIndex.build(located_blocks(blocks, locations), ["country_name"])
-    return index.match(addresses).groupBy("client_ip", "country_name").agg(_rows().alias("blocks"))
+    counted = (located_blocks(blocks, locations).groupBy("network_size", "network_ip", "country_name")
+               .agg(_rows().alias("blocks")))
+    index = BlockIndex.build(counted, ["country_name", "blocks"])
+    return (index.match(_dealt_addresses(addresses, purchases)).groupBy("client_ip", "country_name")
+            .agg(F.sum("blocks").alias("blocks")))
 
 
 def multi_match_addresses(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
     """Valid buyer addresses inside two or more block rows, with their purchase count."""
     per_address = (purchases.select("client_ip").where(A.is_valid_address("client_ip"))
                    .groupBy("client_ip").agg(_rows().alias("purchases")))
-    index = BlockIndex.build(matchable_blocks(blocks), [])
-    hits = index.match(per_address)
-    return (hits.groupBy("client_ip").agg(_rows().alias("matches"), F.first("purchases").alias("purchases"))
+    counted = matchable_blocks(blocks).groupBy("network_size", "network_ip").agg(_rows().alias("blocks"))
+    hits = BlockIndex.build(counted, ["blocks"]).match(_dealt_addresses(per_address, purchases))
+    return (hits.groupBy("client_ip").agg(F.sum("blocks").alias("matches"), F.first("purchases").alias("purchases"))
             .where(F.col("matches") >= 2))
 
 
